@@ -64,9 +64,9 @@ def reject_reason(required: list[str] | None = None, duration: str = "duration_m
             .when(d > F.lit(max_duration), F.lit("too_long")))
 
 
-def first_listings(raw: DataFrame) -> DataFrame:
+def first_listings(raw: DataFrame, order: str | list[str] = "row_id") -> DataFrame:
     """Kept listing of every track id with `reason`: NULL if it is clean, else the rule it fails."""
-    return dedup_keep_first(null_nans(raw)).withColumn("reason", reject_reason())
+    return dedup_keep_first(null_nans(raw), order=order).withColumn("reason", reject_reason())
 
 
 def finish_clean(df: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def quality_report(raw: DataFrame, audit: DataFrame, clean_rows: Column | None =
     end = clean_rows if clean_rows is not None else (start - removed)
     return a.select(
         start.cast("bigint").alias("start_rows"),
-        F.filter(F.array(*messages), lambda m: m.isNotNull()).alias("issues_fixed"),
+        F.array_compact(F.array(*messages)).alias("issues_fixed"),
         end.cast("bigint").alias("end_rows"),
         (start - end).cast("bigint").alias("rows_removed"),
         F.array(*[F.lit(c) for c in catalog.CLEAN_COLUMNS]).alias("columns"),
