@@ -535,6 +535,30 @@ def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return box_plot_stats_of(clean_tracks(spark, tables_dir))
 
 
+def _hazen_sql(name: str, p: float) -> str:
+    h = f"(n * {p} + 0.5)"
+    lo = f"max(CASE WHEN r = CAST(least(greatest(floor({h}), 1), n) AS BIGINT) THEN v END)"
+    hi = f"max(CASE WHEN r = CAST(least(floor({h}) + 1, n) AS BIGINT) THEN v END)"
+    return (f"CASE WHEN max({h}) < 1 OR max({h}) >= max(n) THEN {lo} "
+            f"ELSE {lo} + (max({h}) - floor(max({h}))) * ({hi} - {lo}) END AS {name}")
+
+
+BOX_PLOT_STATS_SQL = with_clean(
+    ", long AS (SELECT is_hit, feature, v FROM (SELECT is_hit, "
+    + ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in BOX_FEATURES)
+    + " FROM clean) UNPIVOT (v FOR feature IN (" + ", ".join(BOX_FEATURES) + "))),"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY is_hit, feature ORDER BY v) AS r,"
+    " count(*) OVER (PARTITION BY is_hit, feature) AS n FROM long),"
+    " q AS (SELECT is_hit, feature, max(n) AS n, " + _hazen_sql("q1", 0.25) + ", " + _hazen_sql("median", 0.5)
+    + ", " + _hazen_sql("q3", 0.75) + " FROM ranked GROUP BY is_hit, feature),"
+    " t AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lt, q3 + 1.5 * (q3 - q1) AS ut FROM q)"
+    " SELECT CAST(t.is_hit AS INTEGER) AS is_hit, t.feature, CAST(t.n AS BIGINT) AS n, t.q1, t.median, t.q3,"
+    " min(CASE WHEN l.v >= t.lt THEN l.v END) AS lower_fence, max(CASE WHEN l.v <= t.ut THEN l.v END) AS upper_fence,"
+    " CAST(count(*) FILTER (WHERE l.v < t.lt OR l.v > t.ut) AS BIGINT) AS outliers"
+    " FROM t JOIN long l ON l.is_hit = t.is_hit AND l.feature = t.feature"
+    " GROUP BY t.is_hit, t.feature, t.n, t.q1, t.median, t.q3")
+
+
 def hit_radar_profile_of(clean: DataFrame) -> DataFrame:
     return D.class_feature_means(clean, "is_hit", catalog.AUDIO_FEATURES)
 

@@ -82,7 +82,7 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLEANING_REJECTS_SQL = f"""WITH {CLEAN_CTES},
 tagged AS (
-  SELECT row_id, track_id, {normalize_sql('track_genre')} AS g,
+  SELECT row_id, track_id,
          row_number() OVER (PARTITION BY track_id ORDER BY row_id) AS rn,
          CASE WHEN track_name IS NULL OR artists IS NULL OR track_genre IS NULL OR popularity IS NULL
               THEN 'null_required' WHEN duration_ms IS NULL OR duration_ms <= 0 THEN 'bad_duration'
@@ -106,7 +106,7 @@ def duplicate_track_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DUPLICATE_TRACK_GROUPS_SQL = f"""SELECT track_id, count(*) AS records, count(DISTINCT row_id) AS listings,
        count(DISTINCT {normalize_sql('track_genre')}) AS genres,
-       min(row_id) AS kept_row_id, arg_min(track_genre, row_id) AS kept_genre
+       min(row_id) AS kept_row_id, arg_min_null(track_genre, row_id) AS kept_genre
 FROM track_rows WHERE track_id IS NOT NULL
 GROUP BY track_id HAVING count(*) > 1"""
 
