@@ -61,7 +61,8 @@ def run_csv_ingest(spark: SparkSession, landing_dir: str, glob: str = "*.parquet
         tag = hashlib.sha1(f"{landing_dir}|{glob}".encode()).hexdigest()[:16]
         root = work_dir(spark, "streams", f"csv_ingest-v{STATE_VERSION}", tag)
     ingest = CsvIngest(root)
-    reader = spark.readStream.schema(EXPORT_FILE_SCHEMA).option("pathGlobFilter", glob)
+    reader = (spark.readStream.schema(EXPORT_FILE_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.parquet(landing_dir).dropDuplicates(["file_id"])
