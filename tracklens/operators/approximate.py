@@ -1,6 +1,7 @@
 """Approximate summaries for catalogs too large for exact distinct counts or per-group sorts.
 
-- distinct counts: HyperLogLog++ (`approx_count_distinct`), relative error `rsd`;
+- distinct counts: HyperLogLog sketches (`hll_sketch_agg`, 2^lg_k buckets, relative
+  standard error about 1.04 / sqrt(2^lg_k); exact below a few thousand values);
 - quantiles: Greenwald-Khanna sketches (`percentile_approx`), rank error n / accuracy;
 - heavy hitters: Misra-Gries summaries built per partition and merged, count
   error at most N / (k + 1), with one pass and no shuffle of all distinct keys.
@@ -14,16 +15,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts (0.5 %).
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog bucket count: 2^16 buckets, relative standard error about 0.4 %.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketches: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Counters kept per Misra-Gries summary.
 HEAVY_HITTER_COUNTERS = 4096
 
 
-def approx_distinct(c: str, rsd: float = DISTINCT_RSD):
-    return F.approx_count_distinct(F.col(c), rsd)
+def approx_distinct(c: str, lg_k: int = DISTINCT_LG_K):
+    """Aggregate: sketched distinct count. The sketch is a compact binary buffer merged
+    across tasks, so the cost does not grow with the number of distinct values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
 
 
 def approx_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[float],

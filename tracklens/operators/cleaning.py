@@ -170,21 +170,23 @@ def quality_report(raw: DataFrame, audit: DataFrame, clean_rows: Column | None =
     order; `timestamp` is the local date and time of the run in ISO 8601.
     """
     start = start_rows if start_rows is not None else raw.select(F.count(F.lit(1))).scalar()
+    idx = index_column_dropped if isinstance(index_column_dropped, Column) else F.lit(bool(index_column_dropped))
     a = audit.agg(*[F.max(F.when(F.col("rule") == F.lit(name), F.col("rows_removed"))).alias(name)
                     for _, name, _ in catalog.CLEANING_RULES])
-    idx = index_column_dropped if isinstance(index_column_dropped, Column) else F.lit(bool(index_column_dropped))
-    messages = [F.when(idx, F.lit(catalog.INDEX_COLUMN_MESSAGE))]
+    # scalar inputs are projected into columns once, so each subquery runs once
+    a = a.select("*", start.cast("bigint").alias("_start"), idx.alias("_idx"))
+    messages = [F.when(F.col("_idx"), F.lit(catalog.INDEX_COLUMN_MESSAGE))]
     for _, name, text in catalog.CLEANING_RULES:
         before, after = text.split("{n}")
         messages.append(F.when(F.col(name) > F.lit(0),
                                F.concat(F.lit(before), F.col(name).cast("string"), F.lit(after))))
     removed = sum((F.col(name) for _, name, _ in catalog.CLEANING_RULES), F.lit(0))
-    end = clean_rows if clean_rows is not None else (start - removed)
+    end = clean_rows if clean_rows is not None else (F.col("_start") - removed)
     return a.select(
-        start.cast("bigint").alias("start_rows"),
+        F.col("_start").alias("start_rows"),
         F.array_compact(F.array(*messages)).alias("issues_fixed"),
         end.cast("bigint").alias("end_rows"),
-        (start - end).cast("bigint").alias("rows_removed"),
+        (F.col("_start") - end).cast("bigint").alias("rows_removed"),
         F.array(*[F.lit(c) for c in catalog.CLEAN_COLUMNS]).alias("columns"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
     )

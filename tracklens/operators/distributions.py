@@ -34,11 +34,18 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     """
     spark: SparkSession = df.sparkSession
     counts = value_counts(df, value).withColumn("value", F.col("value").cast("double"))
+    # the range enters once, as a one-row scalar subquery projected into columns
     rng = counts.select(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
-    lo0, hi0 = rng.getField("lo"), rng.getField("hi")
-    same = lo0 == hi0
-    lo = F.when(same, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(same, hi0 + F.lit(0.5)).otherwise(hi0)
+
+    def with_range(frame: DataFrame) -> DataFrame:
+        r = frame.select("*", rng.alias("_rng"))
+        lo0, hi0 = F.col("_rng.lo"), F.col("_rng.hi")
+        same = lo0 == hi0
+        return r.select(*frame.columns,
+                        F.when(same, lo0 - F.lit(0.5)).otherwise(lo0).alias("_lo"),
+                        F.when(same, hi0 + F.lit(0.5)).otherwise(hi0).alias("_hi"))
+
+    lo, hi = F.col("_lo"), F.col("_hi")
     width = (hi - lo) / F.lit(float(bins))
 
     def edge(i):
@@ -46,12 +53,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
 
     v = F.col("value")
     guess = F.least(F.greatest(F.floor((v - lo) / width).cast("int"), F.lit(0)), F.lit(bins - 1))
-    fixed = (F.when(v < edge(guess), guess - F.lit(1))
-             .when((guess < F.lit(bins - 1)) & (v >= edge(guess + F.lit(1))), guess + F.lit(1))
-             .otherwise(guess))
-    per_bin = (counts.withColumn("_g", guess).withColumn("bin", fixed.cast("int"))
+    per_bin = (with_range(counts).withColumn("_g", guess)
+               .withColumn("bin", F.when(v < edge(F.col("_g")), F.col("_g") - F.lit(1))
+                           .when((F.col("_g") < F.lit(bins - 1)) & (v >= edge(F.col("_g") + F.lit(1))),
+                                 F.col("_g") + F.lit(1))
+                           .otherwise(F.col("_g")).cast("int"))
                .groupBy("bin").agg(F.sum("cnt").alias("tracks")))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = with_range(spark.range(bins).select(F.col("id").cast("int").alias("bin")))
     b = F.col("bin")
     return (grid.join(per_bin, "bin", "left")
             .select(b, edge(b).alias("bin_start"), edge(b + F.lit(1)).alias("bin_end"),
@@ -86,32 +94,33 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each pair uses the rows where both values are present. A pair with fewer
     than two such rows, or a constant side, gives NULL instead of an error.
-    One aggregate computes every pair's co-moments in a single pass.
+    Every row yields one (pair, x, y) entry per unordered pair inside the
+    scan stage; a grouped aggregate of four co-moments per pair combines them
+    map-side, so only one partial row per pair and task is shuffled.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            y, x = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n__{i}_{b}"),
-                     F.regr_sxx(y, x).alias(f"sxx__{i}_{b}"),
-                     F.regr_syy(y, x).alias(f"syy__{i}_{b}"),
-                     F.regr_sxy(y, x).alias(f"sxy__{i}_{b}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = (i, j) if i <= j else (j, i)
-            tag = f"{lo}_{cols[hi]}"
-            n, sxx, syy, sxy = (F.col(f"{p}__{tag}") for p in ("n", "sxx", "syy", "sxy"))
-            ok = (n >= F.lit(2)) & (sxx > F.lit(0)) & (syy > F.lit(0))
-            r = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-            if i == j:
-                r = F.lit(1.0)
-            rows.append(F.struct(F.lit(a).alias("row_feature"), F.lit(b).alias("col_feature"),
-                                 F.when(ok, r).alias("correlation")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                 F.col(cols[i]).cast("double").alias("y"), F.col(cols[j]).cast("double").alias("x"))
+                        for i, j in pairs])
+    moments = (df.select(F.inline(entries))
+               .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+               .groupBy("i", "j")
+               .agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                    F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
+    grid = df.sparkSession.createDataFrame([(i, j) for i, j in pairs], "i int, j int")
+    m = grid.join(moments, ["i", "j"], "left")
+    ok = (F.col("n") >= F.lit(2)) & (F.col("sxx") > F.lit(0)) & (F.col("syy") > F.lit(0))
+    r = F.least(F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)),
+                F.lit(1.0))
+    r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(r))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = m.select(F.explode(F.array(
+        F.struct(F.col("i").alias("a"), F.col("j").alias("b"), r.alias("correlation")),
+        F.struct(F.col("j").alias("a"), F.col("i").alias("b"), r.alias("correlation")))).alias("_p"))
+    return (both.select("_p.*").distinct()
+            .select(F.element_at(names, F.col("a") + F.lit(1)).alias("row_feature"),
+                    F.element_at(names, F.col("b") + F.lit(1)).alias("col_feature"), "correlation"))
 
 
 def _long_values(df: DataFrame, by: str, features: Sequence[str]) -> DataFrame:

@@ -2,6 +2,10 @@
 
 The split is checkpointed to the shared checkpoint folder before any model
 is fitted, so both models, and every report of one run, see the same rows.
+Within one Spark application the split and the fitted models are kept per
+input table (identified by its path, size and modification time), so the
+reports that share a model (scores, importances, the evaluation job) fit it
+once.
 """
 
 from __future__ import annotations
@@ -28,12 +32,44 @@ class Prepared:
     test: DataFrame
 
 
+_FITTED: dict[tuple, dict] = {}
+
+
+def _input_key(spark: SparkSession, tables_dir: str) -> tuple:
+    path = f"{tables_dir.rstrip('/')}/track_rows.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return (spark.sparkContext.applicationId, str(st.getPath().toString()), st.getLen(), st.getModificationTime())
+
+
+def _memo(spark: SparkSession, tables_dir: str) -> dict:
+    return _FITTED.setdefault(_input_key(spark, tables_dir), {})
+
+
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """Modelling rows of the clean catalog with a persisted stratified split."""
-    rows = model_input_rows(clean_tracks(spark, tables_dir))
-    split = M.persist_split(M.stratified_split(rows))
-    return Prepared(split, split.where(F.col("split") == F.lit("train")).drop("split"),
-                    split.where(F.col("split") == F.lit("test")).drop("split"))
+    memo = _memo(spark, tables_dir)
+    if "prepared" not in memo:
+        rows = model_input_rows(clean_tracks(spark, tables_dir))
+        split = M.persist_split(M.stratified_split(rows))
+        memo["prepared"] = Prepared(split, split.where(F.col("split") == F.lit("train")).drop("split"),
+                                    split.where(F.col("split") == F.lit("test")).drop("split"))
+    return memo["prepared"]
+
+
+def fitted_forest(spark: SparkSession, tables_dir: str):
+    memo = _memo(spark, tables_dir)
+    if "forest" not in memo:
+        memo["forest"] = M.fit_forest(prepare(spark, tables_dir).train, FEATURES, LABEL)
+    return memo["forest"]
+
+
+def fitted_logistic(spark: SparkSession, tables_dir: str):
+    memo = _memo(spark, tables_dir)
+    if "logistic" not in memo:
+        memo["logistic"] = _logistic(spark, prepare(spark, tables_dir))
+    return memo["logistic"]
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,20 +91,20 @@ def _logistic(spark: SparkSession, p: Prepared):
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression on standardized features (14 terms and the intercept)."""
-    model, _ = _logistic(spark, prepare(spark, tables_dir))
+    model, _ = fitted_logistic(spark, tables_dir)
     return M.coefficients(model, FEATURES, spark)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 200-tree forest fitted on the training rows, scored on the test rows."""
     p = prepare(spark, tables_dir)
-    forest = M.fit_forest(p.train, FEATURES, LABEL)
-    return M.score(forest, p.test, FEATURES, LABEL, "random_forest").drop("model")
+    return M.score(fitted_forest(spark, tables_dir), p.test, FEATURES, LABEL, "random_forest").drop("model")
 
 
-def _both_scores(spark: SparkSession, p: Prepared):
-    model, stats = _logistic(spark, p)
-    forest = M.fit_forest(p.train, FEATURES, LABEL)
+def _both_scores(spark: SparkSession, tables_dir: str):
+    p = prepare(spark, tables_dir)
+    model, stats = fitted_logistic(spark, tables_dir)
+    forest = fitted_forest(spark, tables_dir)
     lr_scores = M.score(model, M.apply_standardization(p.test, stats, FEATURES), FEATURES, LABEL,
                         "logistic_regression")
     rf_scores = M.score(forest, p.test, FEATURES, LABEL, "random_forest")
@@ -77,14 +113,13 @@ def _both_scores(spark: SparkSession, p: Prepared):
 
 def score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both classifiers applied to the test rows: (model, track_id, label, prediction, score)."""
-    scores, _ = _both_scores(spark, prepare(spark, tables_dir))
+    scores, _ = _both_scores(spark, tables_dir)
     return scores.select("model", "track_id", "label", "prediction", "score")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importance of each feature in the fitted forest, descending."""
-    p = prepare(spark, tables_dir)
-    return M.importances(M.fit_forest(p.train, FEATURES, LABEL), FEATURES, spark)
+    return M.importances(fitted_forest(spark, tables_dir), FEATURES, spark)
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,12 +130,12 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole modelling job: split, scale, fit both models, score the test rows, report metrics per model."""
     p = prepare(spark, tables_dir)
-    scores, _ = _both_scores(spark, p)
+    scores, _ = _both_scores(spark, tables_dir)
     sizes = p.rows.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                        F.count_if(F.col("split") == "test").alias("test_rows"),
                        F.count_if((F.col("split") == "test") & (F.col(LABEL) == 1)).alias("test_hits"))
     metrics = E.model_comparison(scores)
     size = sizes.select(F.struct("train_rows", "test_rows", "test_hits")).scalar()
-    return metrics.select(
-        "model", size.getField("train_rows").alias("train_rows"), size.getField("test_rows").alias("test_rows"),
-        size.getField("test_hits").alias("test_hits"), "accuracy", "roc_auc", "precision", "recall", "f1")
+    return metrics.select("*", size.alias("_size")).select(
+        "model", F.col("_size.train_rows").alias("train_rows"), F.col("_size.test_rows").alias("test_rows"),
+        F.col("_size.test_hits").alias("test_hits"), "accuracy", "roc_auc", "precision", "recall", "f1")
