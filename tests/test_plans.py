@@ -28,3 +28,9 @@ def test_dedup_aggregates_before_the_shuffle(spark, sf001):
     # a partial aggregate runs in each map task ahead of the exchange on track_id
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_clean_reads_only_the_columns_a_query_uses(spark, sf001):
+    plan = _plan(A.top_genres(spark, sf001))
+    assert "album_name" not in plan and "danceability" not in plan
+    assert "partial_min_by" in plan

@@ -36,18 +36,30 @@ def dedup_keep_first(raw: DataFrame, key: str = "track_id",
                      order: str | list[str] = "row_id") -> DataFrame:
     """One row per `key` (NULL is one value): the row with the smallest `order`.
 
-    A grouped `min` over a struct led by the `order` columns picks the first
-    row. It is an aggregate, so each map task keeps only its own first row per
-    key before the shuffle: a key that holds a third of the table sends one
-    row per task, not a third of the table, to a single reducer. Repeated
-    copies of a record are equal, so which copy wins does not matter.
+    Each column is taken with `min_by(column, order)` in one grouped
+    aggregate. It is an aggregate, so each map task keeps only its own first
+    row per key before the shuffle: a key that holds a third of the table
+    sends one row per task, not a third of the table, to a single reducer.
+    One aggregate per column also lets Catalyst drop the columns a query
+    never uses, so the scan and the shuffle carry only the needed ones.
+    Rows that share the smallest `order` are repeated copies of one record
+    (they are equal), so every column comes from the same record.
     """
     order = [order] if isinstance(order, str) else list(order)
-    others = [c for c in raw.columns if c != key and c not in order]
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_first")
-    return (raw.groupBy(key).agg(first)
-            .select(*[F.col(f"_first.{c}").alias(c) if c != key else F.col(key)
-                      for c in raw.columns]))
+    ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    firsts = [F.min(ordering).alias("_order")]
+    firsts += [F.min_by(F.col(c), ordering).alias(c) for c in raw.columns if c != key and c not in order]
+    agg = raw.groupBy(key).agg(*firsts)
+    order_cols = [F.col(f"_order.{c}").alias(c) for c in order] if len(order) > 1 else [F.col("_order").alias(order[0])]
+    cols = []
+    for c in raw.columns:
+        if c == key:
+            cols.append(F.col(key))
+        elif c in order:
+            cols.append(order_cols[order.index(c)])
+        else:
+            cols.append(F.col(c))
+    return agg.select(*cols)
 
 
 def reject_reason(required: list[str] | None = None, duration: str = "duration_ms",
