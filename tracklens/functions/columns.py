@@ -135,6 +135,19 @@ def exact_rounded_mean(c: str | Column, decimals: int, mode: str = "half_even",
     return F.when(n > F.lit(0), rounded.cast("double") / F.lit(float(10**decimals)))
 
 
+def small_lookup(small, keys: Sequence[str], values: Sequence[str]) -> Column:
+    """A scalar subquery holding `small` as a map from struct(keys) to struct(values).
+
+    For per-class constants (one row per class, or per class and feature)
+    that every row of a large table needs: the map is computed once and
+    handed to every task as a value, so no join, and no shuffle of the large
+    side by a handful of keys, is needed. Only for inputs with a few rows.
+    """
+    entry = F.struct(F.struct(*[F.col(k) for k in keys]).alias("k"),
+                     F.struct(*[F.col(v) for v in values]).alias("v"))
+    return small.agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+
 def exact_mean(c: str | Column) -> Column:
     """Aggregate: unrounded mean of the non-null values (NULL when there are none)."""
     return F.avg(col_(c))

@@ -58,11 +58,14 @@ def approx_box_plot_stats(df: DataFrame, by: str, features: Sequence[str], accur
     q = q.withColumn("_lt", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))) \
          .withColumn("_ut", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     v = F.col("value")
-    fences = (stacked.join(F.broadcast(q.select(by, "feature", "_lt", "_ut")), [by, "feature"])
+    # fences and outliers from counts per distinct value, joined with one row per (class, feature)
+    counts = stacked.groupBy(by, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    fences = (counts.join(q.select(by, "feature", "_lt", "_ut"), [by, "feature"])
               .groupBy(by, "feature")
               .agg(F.min(F.when(v >= F.col("_lt"), v)).alias("lower_fence"),
                    F.max(F.when(v <= F.col("_ut"), v)).alias("upper_fence"),
-                   F.count_if((v < F.col("_lt")) | (v > F.col("_ut"))).alias("outliers")))
+                   F.sum(F.when((v < F.col("_lt")) | (v > F.col("_ut")), F.col("cnt")).otherwise(F.lit(0)))
+                   .alias("outliers")))
     return q.join(fences, [by, "feature"]).select(
         F.col(by).cast("int").alias(by), "feature", F.col("n").cast("bigint"), "q1", "median", "q3",
         "lower_fence", "upper_fence", F.col("outliers").cast("bigint"))

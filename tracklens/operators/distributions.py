@@ -167,7 +167,9 @@ def box_plot_stats(df: DataFrame, by: str, features: Sequence[str]) -> DataFrame
                          (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lt"),
                          (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_ut"))
     v = F.col("value")
-    fences = (counts.join(F.broadcast(stats.select(by, "feature", "_lt", "_ut")), [by, "feature"])
+    # both sides hold counts per distinct value, so each (class, feature) key is bounded by the
+    # values' precision; adaptive execution broadcasts the one-row-per-key side
+    fences = (counts.join(stats.select(by, "feature", "_lt", "_ut"), [by, "feature"])
               .groupBy(by, "feature")
               .agg(F.min(F.when(v >= F.col("_lt"), v)).alias("lower_fence"),
                    F.max(F.when(v <= F.col("_ut"), v)).alias("upper_fence"),
