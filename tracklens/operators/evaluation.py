@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.functions.columns import small_lookup
+
 # Number of equal-width score buckets over [0, 1] for the rank metrics.
 SCORE_BUCKETS = 1 << 16
 
@@ -88,26 +90,31 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     wb = Window.partitionBy("model").orderBy("_bkt")
     tops = tops.select("model", "_bkt", F.lag("_top").over(wb).alias("_prev_top"))
     wi = Window.partitionBy("model", "_bkt").orderBy("score")
-    per_model = Window.partitionBy("model")
     j = ranked.join(tops, ["model", "_bkt"])
     lower = F.coalesce(F.lag(F.struct("pos", "neg")).over(wi), F.col("_prev_top"))
     j = j.withColumn("_lower", lower)
+    # per-model totals (one row per model) reach the rows as a map-valued scalar, not a join on the model
     totals = counts.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                          F.max("score").alias("_hi"), F.min("score").alias("_lo"))
-    j = j.join(totals, "model")
+    per_model = F.element_at(F.col("_tot"), F.struct(F.col("model")))
+    j = j.select("*", small_lookup(totals, ["model"], ["P", "N", "_hi", "_lo"]).alias("_tot")).select(
+        *j.columns, per_model.getField("P").alias("P"), per_model.getField("N").alias("N"),
+        per_model.getField("_hi").alias("_hi"), per_model.getField("_lo").alias("_lo"))
     same = (F.col("_lower.pos") == F.col("pos")) & (F.col("_lower.neg") == F.col("neg"))
     keep = (F.col("score") == F.col("_hi")) | (F.col("score") == F.col("_lo")) | ~same
     kept = (j.withColumn("_keep", keep.cast("int"))
             .select("model", "score", "pos_below", "neg_below", "pos", "neg", "P", "N", "_keep"))
     # position of each kept point from the top: 1 + kept points with a higher score
     idx = prefix_below(kept, ["model"], "score", _score_bucket(F.col("score")), ["_keep"])
-    total_kept = F.sum("_keep").over(per_model)
-    idx = idx.where(F.col("_keep") == F.lit(1)).withColumn("_k", total_kept)
+    kept_totals = kept.groupBy("model").agg(F.sum("_keep").alias("_k"))
+    k = F.element_at(F.col("_kt"), F.struct(F.col("model"))).getField("_k")
+    idx = (idx.where(F.col("_keep") == F.lit(1))
+           .select("*", small_lookup(kept_totals, ["model"], ["_k"]).alias("_kt")))
     tp = F.col("P") - F.col("pos_below")
     fp = F.col("N") - F.col("neg_below")
     points = idx.select(
         "model",
-        (F.col("_k") - F.col("_keep_below")).cast("int").alias("point"),
+        (k - F.col("_keep_below")).cast("int").alias("point"),
         F.col("score").alias("threshold"),
         F.when(F.col("N") > 0, fp / F.col("N")).alias("fpr"),
         F.when(F.col("P") > 0, tp / F.col("P")).alias("tpr"))
@@ -183,3 +190,18 @@ def model_comparison(scored: DataFrame) -> DataFrame:
            .select("model", "precision", "recall", "f1"))
     return acc.join(auc, "model").join(rep, "model").select(
         "model", "accuracy", "roc_auc", "precision", "recall", "f1")
+
+
+def score_calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equal-width score bin over [0, 1]: rows, mean predicted probability, observed hit rate.
+
+    Bin i holds i/bins <= score < (i+1)/bins; the last bin also holds 1. A
+    well-calibrated model has a mean score close to the hit rate in every bin.
+    """
+    b = F.least(F.floor(F.col("score") * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+    return (scored.groupBy("model", b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("label").cast("double")).alias("hit_rate"))
+            .select("model", "bin", (F.col("bin") / F.lit(float(bins))).alias("bin_start"),
+                    ((F.col("bin") + F.lit(1)) / F.lit(float(bins))).alias("bin_end"),
+                    "rows", "mean_score", "hit_rate"))

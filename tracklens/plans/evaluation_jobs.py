@@ -138,3 +138,14 @@ SELECT f.model, acc.accuracy, a.roc_auc,
        CASE WHEN t > 0 THEN (r0 * s0 + r1 * s1) / t ELSE 0.0 END AS recall,
        CASE WHEN t > 0 THEN (f0 * s0 + f1 * s1) / t ELSE 0.0 END AS f1
 FROM f JOIN acc USING (model) JOIN a USING (model)"""
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of each model: rows, mean predicted probability and observed hit rate per score decile."""
+    return E.score_calibration(read_track_scores(spark, tables_dir))
+
+
+SCORE_CALIBRATION_SQL = """SELECT model, CAST(least(floor(score * 10), 9) AS INTEGER) AS bin,
+       least(floor(score * 10), 9) / 10.0 AS bin_start, (least(floor(score * 10), 9) + 1) / 10.0 AS bin_end,
+       count(*) AS rows, avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS hit_rate
+FROM track_scores GROUP BY model, least(floor(score * 10), 9)"""
