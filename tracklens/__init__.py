@@ -6,7 +6,7 @@ and keeps the published tables current from a stream of arriving rows.
 
 Every operator is a function from DataFrames (or a SparkSession plus paths)
 to a lazy DataFrame, so Catalyst plans the whole chain and nothing runs on
-the driver except small, bounded results.
+the Spark driver except small, bounded results.
 """
 
 __version__ = "0.1.0"
