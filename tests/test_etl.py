@@ -30,6 +30,9 @@ def test_etl_publishes_tables_and_report(spark, sf0001):
     assert report["end_rows"] == raw_rows - sum(audit.values())
     assert report["issues_fixed"][0] == "Dropped unnamed index column"
     assert len(spark.read.json(os.path.join(out, "quality_report")).collect()) == 1
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    assert _same(rejects, CJ.cleaning_rejects(spark, sf0001))
+    assert rejects.count() == raw_rows - report["end_rows"]
 
 
 def test_etl_fails_and_writes_nothing_without_input(spark):
@@ -47,4 +50,6 @@ def test_csv_etl_matches_cleaning_of_parsed_records(spark, sf001):
     tracks = spark.read.parquet(os.path.join(out, "tracks")).count()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert report["start_rows"] == scanned and report["end_rows"] == tracks
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
+    assert rejects + tracks == scanned
     assert quarantined == etl.csv_quarantine(spark, sf001).count()

@@ -31,14 +31,18 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def publish_catalog(raw: DataFrame, out_dir: str, order: str | list[str] = "row_id",
+def publish_catalog(raw: DataFrame, out_dir: str, order: str = "row_id",
                     index_column_dropped: Column | bool = True) -> DataFrame:
-    """Clean `raw`, write `tracks`, `genre_summary`, `artist_summary` and `quality_report` under `out_dir`.
+    """Clean `raw` and write `tracks`, `genre_summary`, `artist_summary`, `rejects` and `quality_report`.
 
-    Returns the report as written.
+    `raw` carries `_pos`, a unique position of each physical record, which
+    tells repeated copies of a record apart in `rejects` (the quarantine of
+    removed rows with the rule each failed). Returns the report as written.
     """
     spark = raw.sparkSession
     work_dir(spark)
+    overwrite_parquet(C.cleaning_rejects(raw, "_pos", order), os.path.join(out_dir, "rejects"))
+    raw = raw.drop("_pos")
     listings = C.first_listings(raw, order=order).checkpoint(eager=True)
     tracks_path = os.path.join(out_dir, "tracks")
     overwrite_parquet(C.finish_clean(listings.where(F.col("reason").isNull())), tracks_path)
@@ -57,7 +61,7 @@ def etl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
 
     Fails before writing anything when the input table is missing.
     """
-    raw = read_track_rows(spark, tables_dir)
+    raw = read_track_rows(spark, tables_dir, with_position=True)
     out = out_dir or work_dir(spark, "outputs", "etl_job")
     return publish_catalog(raw, out)
 
@@ -78,7 +82,8 @@ def csv_etl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                       os.path.join(out, "quarantine"))
     good = parsed.where(F.col("reason").isNull())
     raw = good.select(*[c for c in X.SCAN_COLUMNS],
-                      F.struct("exported_at", "file_id", "record_no").alias("_order"))
+                      F.struct("exported_at", "file_id", "record_no").alias("_order"),
+                      F.struct("file_id", "record_no").alias("_pos"))
     any_index = parsed.select(F.max(F.col("has_index").cast("int")) == F.lit(1)).scalar()
     body = raw.drop("file_id", "record_no")
     return publish_catalog(body, out, order="_order", index_column_dropped=any_index)
