@@ -150,23 +150,25 @@ def cleaning_audit_by_file(raw: DataFrame, listings: DataFrame | None = None,
     )
 
 
-def cleaning_rejects(raw: DataFrame, position: str = "_pos", order: str = "row_id") -> DataFrame:
+def cleaning_rejects(raw: DataFrame, position: str = "_pos", order: str = "row_id",
+                     listings: DataFrame | None = None) -> DataFrame:
     """Every raw row that cleaning removes, with the first rule it fails.
 
     `position` identifies each physical row: repeated copies of one record
     share a `row_id` but not a position. The kept copy of each track is the
     one with the smallest (order, position); every other row of the track is
     a duplicate, and the kept copy carries the reason of rules 2-4, if any.
-    One grouped pass finds the kept copies; the join back to the raw rows is
-    on the track id, and adaptive execution splits a hot track id across tasks.
+    `listings` may pass in the kept copies already computed (as
+    `first_listings(raw, order=[order, position])` does); otherwise one
+    grouped pass finds them. The join back to the raw rows is on the track
+    id, and adaptive execution splits a hot track id across tasks.
     """
-    body = null_nans(raw)
-    kept = (dedup_keep_first(body, order=[order, position])
-            .withColumn("reason", reject_reason())
-            .select(F.col("track_id").alias("_ktid"), F.col(order).alias("_kord"),
-                    F.col(position).alias("_kpos"), "reason"))
-    j = body.select("row_id", "track_id", order, position).join(
-        kept, body["track_id"].eqNullSafe(kept["_ktid"]))
+    if listings is None:
+        listings = first_listings(raw, order=[order, position])
+    kept = listings.select(F.col("track_id").alias("_ktid"), F.col(order).alias("_kord"),
+                           F.col(position).alias("_kpos"), "reason")
+    j = raw.select("row_id", "track_id", order, position).join(
+        kept, raw["track_id"].eqNullSafe(kept["_ktid"]))
     is_kept_copy = (F.col(order) == F.col("_kord")) & (F.col(position) == F.col("_kpos"))
     reason = F.when(~is_kept_copy, F.lit("duplicate")).otherwise(F.col("reason"))
     return (j.select("row_id", "track_id", reason.alias("reason"))

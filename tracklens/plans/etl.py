@@ -41,9 +41,11 @@ def publish_catalog(raw: DataFrame, out_dir: str, order: str = "row_id",
     """
     spark = raw.sparkSession
     work_dir(spark)
-    overwrite_parquet(C.cleaning_rejects(raw, "_pos", order), os.path.join(out_dir, "rejects"))
+    # one grouped pass: the kept copy of every track with its reason, pinned in the checkpoint folder
+    listings = C.first_listings(raw, order=[order, "_pos"]).checkpoint(eager=True)
+    overwrite_parquet(C.cleaning_rejects(raw, "_pos", order, listings=listings),
+                      os.path.join(out_dir, "rejects"))
     raw = raw.drop("_pos")
-    listings = C.first_listings(raw, order=order).checkpoint(eager=True)
     tracks_path = os.path.join(out_dir, "tracks")
     overwrite_parquet(C.finish_clean(listings.where(F.col("reason").isNull())), tracks_path)
     tracks = spark.read.parquet(tracks_path)
