@@ -19,7 +19,9 @@ from tracklens.operators import cleaning as C
 from tracklens.plans.analytics import artist_summary_of, genre_summary_of
 from tracklens.session import work_dir
 from tracklens.sources import csv_export as X
-from tracklens.sources.tables import overwrite_parquet, read_table, read_track_rows, write_json_report
+from tracklens.sources.tables import (
+    overwrite_all, overwrite_parquet, read_table, read_track_rows, write_json_report,
+)
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("start_rows", T.LongType()),
@@ -49,8 +51,8 @@ def publish_catalog(raw: DataFrame, out_dir: str, order: str = "row_id",
     tracks_path = os.path.join(out_dir, "tracks")
     overwrite_parquet(C.finish_clean(listings.where(F.col("reason").isNull())), tracks_path)
     tracks = spark.read.parquet(tracks_path)
-    overwrite_parquet(genre_summary_of(tracks), os.path.join(out_dir, "genre_summary"))
-    overwrite_parquet(artist_summary_of(tracks), os.path.join(out_dir, "artist_summary"))
+    overwrite_all([(genre_summary_of(tracks), os.path.join(out_dir, "genre_summary")),
+                   (artist_summary_of(tracks), os.path.join(out_dir, "artist_summary"))])
     audit = C.cleaning_audit(raw, listings)
     report = C.quality_report(raw, audit, index_column_dropped=index_column_dropped)
     report_path = os.path.join(out_dir, "quality_report")

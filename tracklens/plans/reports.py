@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracklens.plans import analytics as A
 from tracklens.plans.cleaning_jobs import clean_tracks
 from tracklens.session import work_dir
-from tracklens.sources.tables import overwrite_parquet
+from tracklens.sources.tables import overwrite_all
 
 # The six analytic questions (Q1-Q6), with the tables each publishes.
 ANALYTICS_QUESTIONS: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
@@ -57,11 +57,8 @@ def _publish_all(spark: SparkSession, tables_dir: str, out_dir: str,
                  tables: list[tuple[str, str, Callable[[DataFrame], DataFrame]]], group_col: str) -> DataFrame:
     work_dir(spark)
     clean = clean_tracks(spark, tables_dir).checkpoint(eager=True)
-    index = []
-    for group, name, build in tables:
-        path = os.path.join(out_dir, name)
-        overwrite_parquet(build(clean), path)
-        index.append((group, name, path))
+    index = [(group, name, os.path.join(out_dir, name)) for group, name, _ in tables]
+    overwrite_all([(build(clean), path) for (_, _, build), (_, _, path) in zip(tables, index)])
     listing = spark.createDataFrame(index, f"{group_col} string, table_name string, path string")
     counts = None
     for _, name, path in index:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,3 +70,14 @@ def write_json_report(report: DataFrame, path: str) -> None:
 
 def output_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)
+
+
+def overwrite_all(outputs: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
+    """Publish several independent tables; their Spark jobs run side by side.
+
+    A Spark application runs jobs submitted from several threads at once, so
+    small outputs share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+        for f in [pool.submit(overwrite_parquet, df, path) for df, path in outputs]:
+            f.result()
