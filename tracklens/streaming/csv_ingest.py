@@ -21,7 +21,7 @@ from tracklens.session import work_dir
 from tracklens.sources import csv_export as X
 
 # Layout version of the ingest state; a new layout starts from a fresh folder.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 EXPORT_FILE_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
