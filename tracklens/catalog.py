@@ -126,6 +126,5 @@ RANGE_CHECKS = {
     "popularity": POPULARITY_RANGE,
 }
 
-MODEL_NAMES = ["logistic_regression", "random_forest"]
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2

@@ -146,8 +146,3 @@ def small_lookup(small, keys: Sequence[str], values: Sequence[str]) -> Column:
     entry = F.struct(F.struct(*[F.col(k) for k in keys]).alias("k"),
                      F.struct(*[F.col(v) for v in values]).alias("v"))
     return small.agg(F.map_from_entries(F.collect_list(entry))).scalar()
-
-
-def exact_mean(c: str | Column) -> Column:
-    """Aggregate: unrounded mean of the non-null values (NULL when there are none)."""
-    return F.avg(col_(c))

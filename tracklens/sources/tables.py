@@ -68,10 +68,6 @@ def write_json_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("overwrite").json(path)
 
 
-def output_path(out_dir: str, name: str) -> str:
-    return os.path.join(out_dir, name)
-
-
 def overwrite_all(outputs: list[tuple[DataFrame, str]], parallel: int = 4) -> None:
     """Publish several independent tables; their Spark jobs run side by side.
 
