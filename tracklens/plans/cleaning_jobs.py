@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracklens import catalog
 from tracklens.operators import cleaning as C
-from tracklens.plans.sql_text import CLEAN_CTES, normalize_sql, with_clean
+from tracklens.plans.sql_text import CLEAN_CTES, is_nan_sql, normalize_sql, with_clean
 from tracklens.sources.tables import read_track_rows
 
 
@@ -129,7 +129,7 @@ def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _profile_sql() -> str:
     parts = []
     for c in catalog.RAW_DATA_COLUMNS:
-        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in catalog.DOUBLE_COLUMNS else c
+        v = f"CASE WHEN {is_nan_sql(c)} THEN NULL ELSE {c} END" if c in catalog.DOUBLE_COLUMNS else c
         if c in catalog.RANGE_CHECKS:
             lo, hi = catalog.RANGE_CHECKS[c]
             oor = f"CAST(count(*) FILTER (WHERE {v} < {lo} OR {v} > {hi}) AS BIGINT)"

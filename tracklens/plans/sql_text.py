@@ -38,8 +38,13 @@ def rounded_mean_sql(expr: str, decimals: int, mode: str = "half_even", integral
             f" / {float(10 ** decimals)} END")
 
 
+def is_nan_sql(c: str) -> str:
+    """NaN test by text: DuckDB may fold isnan() to false from Parquet statistics that leave NaN out."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def _nan_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {is_nan_sql(c)} THEN NULL ELSE {c} END"
 
 
 def _clip(c: str, lo, hi) -> str:
