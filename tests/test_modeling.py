@@ -55,3 +55,24 @@ def test_logistic_regression_reaches_the_l2_optimum(spark):
         w -= np.linalg.solve(H, g)
     got = list(model.coefficients.toArray()) + [model.intercept]
     assert got == pytest.approx(w.tolist(), abs=1e-4)
+
+
+def test_models_on_the_larger_tables(spark):
+    import os
+
+    from tracklens.plans import modeling_jobs as MJ
+    from conftest import data_root
+    tables = os.path.join(data_root(), "sf0.1")
+    coef = {r["term"]: r["coefficient"] for r in MJ.logistic_regression(spark, tables).collect()}
+    features = sorted((v, k) for k, v in coef.items() if k != "intercept")
+    assert {features[-1][1], features[-2][1]} == {"danceability", "energy"}
+    assert features[-1][0] > 0 and features[-2][0] > 0
+    metrics = {r["model"]: r for r in MJ.train_and_evaluate(spark, tables).collect()}
+    assert metrics["logistic_regression"]["roc_auc"] >= 0.7
+    assert metrics["random_forest"]["roc_auc"] >= 0.65
+    n = metrics["random_forest"]["train_rows"] + metrics["random_forest"]["test_rows"]
+    assert metrics["random_forest"]["test_rows"] == -(-n // 5)
+    top = [r["feature"] for r in MJ.top_features(spark, tables).orderBy("rank").collect()]
+    assert set(top[:2]) == {"danceability", "energy"}
+    imp = MJ.feature_importance(spark, tables).collect()
+    assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9 and min(r["importance"] for r in imp) >= 0
