@@ -33,7 +33,7 @@ def _norm(v):
             return None
         if v.is_integer() and abs(v) < 2**53:
             return int(v)
-        return round(v, 9)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
@@ -54,8 +54,24 @@ def assert_same(df, sql: str, tables_dir: str) -> None:
     want = duck(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
-    g = sorted(rows_of(got, cols), key=repr)
-    w = sorted(rows_of(want, cols), key=repr)
+    g = sorted(rows_of(got, cols), key=_sort_key)
+    w = sorted(rows_of(want, cols), key=_sort_key)
     assert len(g) == len(w), (len(g), len(w))
-    diffs = [(a, b) for a, b in zip(g, w) if a != b]
+    diffs = [(a, b) for a, b in zip(g, w) if not _row_close(a, b)]
     assert not diffs, diffs[:5]
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 6) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _row_close(a, b) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))

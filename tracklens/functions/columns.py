@@ -146,3 +146,16 @@ def small_lookup(small, keys: Sequence[str], values: Sequence[str]) -> Column:
     entry = F.struct(F.struct(*[F.col(k) for k in keys]).alias("k"),
                      F.struct(*[F.col(v) for v in values]).alias("v"))
     return small.agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+
+def exact_mean(c: str | Column, integral: bool = False) -> Column:
+    """Aggregate: unrounded mean of the non-null values, NULL when there are none.
+
+    The sum is exact (decimal integers), so the result is the exact mean
+    rounded once to a double and does not depend on how partitions combine.
+    """
+    c = col_(c)
+    k = 0 if integral else EXACT_SCALE
+    s = F.sum(_scaled_integer(c, integral)).cast("double")
+    n = F.count(c)
+    return F.when(n > F.lit(0), s / (n.cast("double") * F.lit(float(10**k))))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklens.functions.columns import right_closed_bucket
+from tracklens.functions.columns import exact_mean, right_closed_bucket
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -183,5 +183,5 @@ def box_plot_stats(df: DataFrame, by: str, features: Sequence[str]) -> DataFrame
 
 def class_feature_means(df: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Unrounded mean of each feature per class, long form (class, feature, mean)."""
-    wide = df.groupBy(by).agg(*[F.avg(f).alias(f) for f in features])
+    wide = df.groupBy(by).agg(*[exact_mean(f).alias(f) for f in features])
     return wide.unpivot([by], list(features), "feature", "mean")

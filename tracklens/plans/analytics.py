@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens import catalog
-from tracklens.functions.columns import keyword_tag, label_map
+from tracklens.functions.columns import exact_mean, keyword_tag, label_map
 from tracklens.operators import distributions as D
 from tracklens.operators.summaries import (
     Mean, grouped_summary, leaderboard_page as page_of, rank_rows, segment_comparison, to_long, top_k,
@@ -396,7 +396,7 @@ def kpi_summary_of(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_songs"),
         F.count_distinct("track_genre").alias("genres"),
         F.count_distinct("artists").alias("artists"),
-        F.avg("popularity").alias("avg_popularity"),
+        exact_mean("popularity", integral=True).alias("avg_popularity"),
         hits.alias("hit_songs"),
         F.try_divide(hits * F.lit(100.0), F.count(F.lit(1))).alias("hit_rate_pct"))
 

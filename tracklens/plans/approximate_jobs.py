@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklens.functions.columns import exact_mean
 from tracklens.operators import approximate as AP
 from tracklens.operators.summaries import top_k
 from tracklens.plans.analytics import BOX_FEATURES
@@ -25,7 +26,7 @@ def approx_kpi_summary_of(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_songs"),
         AP.approx_distinct("track_genre").alias("genres_est"),
         AP.approx_distinct("artists").alias("artists_est"),
-        F.avg("popularity").alias("avg_popularity"),
+        exact_mean("popularity", integral=True).alias("avg_popularity"),
         hits.alias("hit_songs"),
         F.try_divide(hits * F.lit(100.0), F.count(F.lit(1))).alias("hit_rate_pct"))
 
