@@ -20,6 +20,7 @@ from tracklens.operators import evaluation as E
 from tracklens.operators import modeling as M
 from tracklens.operators.cleaning import model_input_rows
 from tracklens.plans.cleaning_jobs import clean_tracks
+from tracklens.session import work_dir
 
 FEATURES = catalog.MODEL_FEATURES
 LABEL = catalog.LABEL
@@ -51,7 +52,10 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """Modelling rows of the clean catalog with a persisted stratified split."""
     memo = _memo(spark, tables_dir)
     if "prepared" not in memo:
-        rows = model_input_rows(clean_tracks(spark, tables_dir))
+        # the split reads its input three times (ranks, bucket totals, class quotas):
+        # materialize the modelling rows once so the cleaning shuffle runs once
+        work_dir(spark)
+        rows = model_input_rows(clean_tracks(spark, tables_dir)).checkpoint(eager=True)
         split = M.persist_split(M.stratified_split(rows))
         memo["prepared"] = Prepared(split, split.where(F.col("split") == F.lit("train")).drop("split"),
                                     split.where(F.col("split") == F.lit("test")).drop("split"))
