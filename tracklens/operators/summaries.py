@@ -64,12 +64,13 @@ def segment_comparison(ranked: DataFrame, segment_col: str, top_segment: str, k:
                        rank_col: str = "rank") -> DataFrame:
     """The best `k` rows (by `rank_col`) of one segment plus every row of the other segments.
 
-    The two parts are disjoint, so a plain union gives each group once.
+    One pass over the already-aggregated rows (a window per segment), so the
+    work that produced them runs once rather than once per branch of a union.
     """
-    top = (ranked.where(F.col(segment_col) == F.lit(top_segment))
-           .orderBy(F.col(rank_col)).limit(k))
-    rest = ranked.where(F.col(segment_col) != F.lit(top_segment))
-    return top.unionByName(rest)
+    w = Window.partitionBy(segment_col).orderBy(F.col(rank_col))
+    return (ranked.withColumn("_segment_rank", F.row_number().over(w))
+            .where((F.col(segment_col) != F.lit(top_segment)) | (F.col("_segment_rank") <= F.lit(k)))
+            .drop("_segment_rank"))
 
 
 def to_long(df: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str,

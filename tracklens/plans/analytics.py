@@ -258,14 +258,16 @@ REGION_COMPARISON_SQL = with_clean(
 
 def region_metric_ranking_of(clean: DataFrame) -> DataFrame:
     rc = region_comparison_of(clean)
-    parts = []
-    for m in ("avg_popularity", "avg_danceability"):
-        best = top_k(rc.select("track_genre", F.col(m).alias("value"), "region"),
-                     [F.col("value").desc(), F.col("track_genre").asc()], 20, "_r")
-        n = F.count(F.lit(1)).over(Window.partitionBy())
-        parts.append(best.select(F.lit(m).alias("metric"), (n + F.lit(1) - F.col("_r")).cast("int").alias("position"),
-                                 "track_genre", "value", "region"))
-    return parts[0].unionByName(parts[1])
+    metrics = ["avg_popularity", "avg_danceability"]
+    long = rc.select("track_genre", "region", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])).alias("_m"))
+    long = long.select("_m.metric", "track_genre", "_m.value", "region")
+    # one pass over the compared genres: best 20 per metric, then positions in ascending order
+    best = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("track_genre").asc())
+    top = long.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= F.lit(20))
+    n = F.count(F.lit(1)).over(Window.partitionBy("metric"))
+    return top.select("metric", (n + F.lit(1) - F.col("_r")).cast("int").alias("position"),
+                      "track_genre", "value", "region")
 
 
 def region_metric_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
