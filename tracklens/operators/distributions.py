@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import exact_mean, right_closed_bucket
+from tracklens.session import work_dir
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -33,7 +34,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     Always `bins` rows; empty bins count 0.
     """
     spark: SparkSession = df.sparkSession
-    counts = value_counts(df, value).withColumn("value", F.col("value").cast("double"))
+    # the counts per distinct value feed three branches (range, bins, grid): materialize them once
+    # in the shared checkpoint folder, so the work that produced `df` runs once
+    work_dir(spark)
+    counts = value_counts(df, value).withColumn("value", F.col("value").cast("double")).checkpoint(eager=True)
     # the range enters once, as a one-row scalar subquery projected into columns
     rng = counts.select(F.struct(F.min("value").alias("lo"), F.max("value").alias("hi"))).scalar()
 
