@@ -12,7 +12,10 @@ from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.jaccard_join import near_duplicate_groups
 from tracklens.llm.language import fit_language_model, identify_languages
 from tracklens.llm.mixing import mix_sources
+from tracklens.llm.nearest import nearest_neighbours
+from tracklens.llm.repeated_passages import remove_repeated_passages
 from tracklens.llm.token_files import read_token_checksums, write_token_files
+from tracklens.llm.web_archive import read_archives, write_archives
 from tracklens.session import work_dir
 from tracklens.sources.scratch import Scratch
 
@@ -65,3 +68,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
     return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"), Scratch(spark, "passages"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all pages, as read back from the archives written for them."""
+    path = work_dir(spark, "outputs", f"archives-{uuid.uuid4().hex}")
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return read_archives(spark, path).where("record_id is not null").select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, Scratch(spark, "nearest"))
