@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.jaccard_join import near_duplicate_groups
 from tracklens.llm.language import fit_language_model, identify_languages
+from tracklens.llm.main_text import extract_main_text
 from tracklens.llm.mixing import mix_sources
 from tracklens.llm.nearest import nearest_neighbours
 from tracklens.llm.repeated_passages import remove_repeated_passages
+from tracklens.llm.token_counts import line_sections, section_token_counts
 from tracklens.llm.token_files import read_token_checksums, write_token_files
 from tracklens.llm.web_archive import read_archives, write_archives
 from tracklens.session import work_dir
@@ -89,3 +91,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, Scratch(spark, "nearest"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each page, without what stands around it."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each line of each document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", line_sections(F.col("text")).alias("sections"))
+    return section_token_counts(docs, tokenizer_path())
