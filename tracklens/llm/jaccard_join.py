@@ -29,7 +29,7 @@ from tracklens.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-BITMAP_WORDS = 8
+BITMAP_WORDS = 32
 # Only the order of shingles, never the result, depends on these: a shingle is common when so many
 # texts of one batch hold it, and the order knows at most so many common ones.
 COMMON_IN_BATCH = 8
@@ -37,7 +37,8 @@ COMMON_SHINGLES = 200_000
 SMALL_TILE = 16
 CENTRE_ROUNDS = 3
 
-_PROFILE = "doc_id long, n_shingles long, set_id long, shingle long, n_texts long"
+_BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
+_PROFILE = "doc_id long, n_shingles long, set_id long, shingle long, n_texts long" + "".join(f", {b} long" for b in _BITS)
 
 
 def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,31 +49,35 @@ def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarr
     return n, mixed(total[ends] - total[ends - n] + n.astype(np.uint64)).view(np.int64)
 
 
+def _bitmaps(rows: int, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A bitmap for each row's set, in which each shingle flips one bit."""
+    bits = 64 * BITMAP_WORDS
+    odd = np.bincount(owner * bits + hashes % bits, minlength=rows * bits).reshape(rows, bits) % 2
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
 def _profiles(width: int):
-    """Per text its set's size and id; per batch the shingles that many of its different texts hold."""
+    """Per text its set's size, id and bitmap; per batch the shingles that many of its different texts hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, seen, sizes, sets = column(batch, "doc_id"), [], [], []
-            known = np.empty(0, np.int64)
-            row = 0
+            ids, seen, known = column(batch, "doc_id"), [], np.empty(0, np.int64)
+            sizes, sets, maps = (np.zeros((len(batch), *more), np.int64) for more in ((), (), (BITMAP_WORDS,)))
             for first, owner, hashes in shingles(column(batch, "text"), width):
                 end = first + int(owner.max(initial=-1)) + 1
                 n, set_id = _set_ids(end - first, owner, hashes)
-                sizes.append(np.zeros(first - row, np.int64)), sets.append(np.zeros(first - row, np.int64))
-                sizes.append(n), sets.append(set_id)
-                row = end
+                sizes[first:end], sets[first:end], maps[first:end] = n, set_id, _bitmaps(end - first, owner, hashes)
                 _, once = np.unique(set_id, return_index=True)
                 new = np.zeros(end - first, bool)
                 new[once] = ~np.isin(set_id[once], known)
                 known = np.concatenate([known, set_id[new]])
                 seen.append(hashes[new[owner]])
-            sizes.append(np.zeros(len(batch) - row, np.int64)), sets.append(np.zeros(len(batch) - row, np.int64))
             held, counts = np.unique(np.concatenate(seen or [np.empty(0, np.int64)]), return_counts=True)
             held, counts = held[counts >= COMMON_IN_BATCH], counts[counts >= COMMON_IN_BATCH]
             none, gap = pa.nulls(len(batch), pa.int64()), pa.nulls(len(held), pa.int64())
-            names = ["doc_id", "n_shingles", "set_id", "shingle", "n_texts"]
-            yield pa.record_batch([ids.cast(pa.int64()), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sets)), none, none], names)
-            yield pa.record_batch([gap, gap, gap, pa.array(held), pa.array(counts)], names)
+            names = ["doc_id", "n_shingles", "set_id", "shingle", "n_texts", *_BITS]
+            maps = [pa.array(np.ascontiguousarray(m)) for m in maps.T]
+            yield pa.record_batch([ids.cast(pa.int64()), pa.array(sizes), pa.array(sets), none, none, *maps], names)
+            yield pa.record_batch([gap, gap, gap, pa.array(held), pa.array(counts), *[gap] * BITMAP_WORDS], names)
     return run
 
 
@@ -138,35 +143,34 @@ def _tiles(percent: int):
     return run
 
 
-def _signatures(width: int):
-    """Each set with its sorted shingles and a bitmap in which each shingle flips one bit."""
-    bits = 64 * BITMAP_WORDS
-
+def _arrays(width: int):
+    """Each set with its sorted shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, owner, hashes in shingles(column(batch, "text"), width):
-                rows = int(owner.max(initial=-1)) + 1
-                n, set_id = _set_ids(rows, owner, hashes)
-                odd = np.bincount(owner * bits + hashes % bits, minlength=rows * bits).reshape(rows, bits) % 2
-                maps = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+                n, set_id = _set_ids(int(owner.max(initial=-1)) + 1, owner, hashes)
                 bounds = np.append(0, np.cumsum(n)).astype(np.int32)
-                yield pa.record_batch([pa.array(set_id), pa.array(n), *(pa.array(np.ascontiguousarray(maps[:, k])) for k in range(BITMAP_WORDS)),
-                                       pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes))],
-                                      ["set_id", "n", *(f"bits{k}" for k in range(BITMAP_WORDS)), "shingles"])
+                yield pa.record_batch([pa.array(set_id), pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes))], ["set_id", "shingles"])
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) whose sets are similar enough: size band, then bit counts, then the arrays themselves."""
-    maps = [f"bits{k}" for k in range(BITMAP_WORDS)]
-    side = lambda s, *cols: sets.select(F.col("set_id").alias(s), *(F.col(c).alias(f"{s}_{c}") for c in cols))
-    near = pairs.join(side("a", "n", *maps), "a").join(side("b", "n", *maps), "b")
-    differing = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in maps), F.lit(0))
+def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) in one size band whose bitmaps leave room for the overlap."""
+    near = pairs.join(_side(sets, "a", "n", *_BITS), "a").join(_side(sets, "b", "n", *_BITS), "b")
+    differing = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in _BITS), F.lit(0))
     total = F.col("a_n") + F.col("b_n")
     # |A and B| = (|A| + |B| - |A xor B|) / 2, and each differing bit needs a shingle that only one side has.
-    near = near.where((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    return near.where((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
                       & ((100 + percent) * (total - differing) >= 2 * percent * total)).select("a", "b")
-    both = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+
+
+def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) whose arrays have enough in common."""
+    both = pairs.join(_side(arrays, "a", "shingles"), "a").join(_side(arrays, "b", "shingles"), "b")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return both.where(100 * shared >= percent * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b")
 
@@ -181,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     """
     texts = docs.select("doc_id", "text")
     profile = scratch.save(texts.mapInArrow(_profiles(width), _PROFILE), "profiles")
-    members = profile.where("n_shingles is not null").select("doc_id", "n_shingles", "set_id")
+    members = profile.where("n_shingles is not null")
     seen = (profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n_texts").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect())
     seen.sort()
@@ -194,16 +198,22 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     pairs = tiles.where("shingle is null").select("a", "b").distinct()
     large = tiles.where("shingle is not null").select("shingle", F.col("a").alias("set_id"), F.col("b").alias("n"))
 
-    wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct()
-    one = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(
-        wanted.withColumnRenamed("a", "set_id"), "set_id", "left_semi").select("doc_id")
-    schema = "set_id long, n long, " + "".join(f"bits{k} long, " for k in range(BITMAP_WORDS)) + "shingles array<long>"
-    sets = scratch.save(texts.join(one, "doc_id", "left_semi").mapInArrow(_signatures(width), schema), "sets").dropDuplicates(["set_id"])
-
-    links = scratch.save(_links(pairs, sets, percent), "links")
-    links = _join_large_tiles(large, links, sets, scratch, percent)
+    sets = scratch.save(members.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(b).alias(b) for b in _BITS)), "sets")
+    pairs = scratch.save(_possible(pairs, sets, percent), "pairs")
+    wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().withColumnRenamed("a", "set_id")
+    one = sets.join(wanted, "set_id", "left_semi").select("doc_id")
+    arrays = scratch.save(texts.join(one, "doc_id", "left_semi").mapInArrow(_arrays(width), "set_id long, shingles array<long>"), "arrays")
+
+    # Each set first meets one partner; what these links join needs no further comparison.
+    links = scratch.save(_links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), arrays, percent), "first-links")
+    label = components(links, scratch, "first-groups")
+    rest = (pairs.join(label.toDF("a", "of_a"), "a", "left").join(label.toDF("b", "of_b"), "b", "left")
+            .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
+    links = links.union(scratch.save(_links(rest, arrays, percent), "links"))
+    links = _join_large_tiles(large, links, sets, arrays, scratch, percent)
     groups = components(links, scratch, "groups")
-    scratch.drop("tiles", "sets")
+    scratch.drop("tiles", "sets", "pairs", "arrays")
 
     joined = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = joined.withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
@@ -212,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
-def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, arrays: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """`links` and those found in the large tiles.
 
     A centre meets all members that no link joins to it yet, then leaves the
@@ -239,7 +249,7 @@ def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, scrat
             pairs = kept.withColumnRenamed("set_id", "a").join(other, "shingle").where("a < b and component <> other")
             left = rest.limit(0)
         pairs = pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = scratch.save(_links(pairs, sets, percent), f"links-{turn}")
+        found = scratch.save(_links(_possible(pairs, sets, percent), arrays, percent), f"links-{turn}")
         rest = scratch.save(left, f"rest-{turn}")
         links = links.union(found)
     return links
