@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.llm.components import components
@@ -30,6 +30,9 @@ from tracklens.sources.scratch import Scratch
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BITMAP_WORDS = 32
+# Sets of more shingles than LONG_SET also have a bitmap of LONG_WORDS words; the short one is full of noise for them.
+LONG_SET = 1000
+LONG_WORDS = 512
 # Only the order of shingles, never the result, depends on these: a shingle is common when so many
 # texts of one batch hold it, and the order knows at most so many common ones.
 COMMON_IN_BATCH = 8
@@ -49,9 +52,9 @@ def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarr
     return n, mixed(total[ends] - total[ends - n] + n.astype(np.uint64)).view(np.int64)
 
 
-def _bitmaps(rows: int, owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _bitmaps(rows: int, owner: np.ndarray, hashes: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """A bitmap for each row's set, in which each shingle flips one bit."""
-    bits = 64 * BITMAP_WORDS
+    bits = 64 * words
     odd = np.bincount(owner * bits + hashes % bits, minlength=rows * bits).reshape(rows, bits) % 2
     return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
@@ -144,13 +147,18 @@ def _tiles(percent: int):
 
 
 def _arrays(width: int):
-    """Each set with its sorted shingles."""
+    """Each set with its sorted shingles and, if it is long, its long bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, owner, hashes in shingles(column(batch, "text"), width):
                 n, set_id = _set_ids(int(owner.max(initial=-1)) + 1, owner, hashes)
                 bounds = np.append(0, np.cumsum(n)).astype(np.int32)
-                yield pa.record_batch([pa.array(set_id), pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes))], ["set_id", "shingles"])
+                large = np.flatnonzero(n > LONG_SET)
+                of = np.isin(owner, large)
+                maps = _bitmaps(len(large), np.searchsorted(large, owner[of]), hashes[of], LONG_WORDS)
+                ends = np.append(0, np.cumsum(n > LONG_SET) * LONG_WORDS).astype(np.int32)
+                yield pa.record_batch([pa.array(set_id), pa.array(n), pa.ListArray.from_arrays(pa.array(ends), pa.array(maps.reshape(-1))),
+                                       pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes))], ["set_id", "n", "map", "shingles"])
     return run
 
 
@@ -162,14 +170,23 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) in one size band whose bitmaps leave room for the overlap."""
     near = pairs.join(_side(sets, "a", "n", *_BITS), "a").join(_side(sets, "b", "n", *_BITS), "b")
     differing = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in _BITS), F.lit(0))
+    return near.where((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & _room(differing, percent)).select("a", "b")
+
+
+def _room(differing: Column, percent: int) -> Column:
+    """Whether sets of sizes a_n and b_n can be similar enough with so many differing bits.
+
+    |A and B| = (|A| + |B| - |A xor B|) / 2, and each differing bit needs a shingle that only one side has.
+    """
     total = F.col("a_n") + F.col("b_n")
-    # |A and B| = (|A| + |B| - |A xor B|) / 2, and each differing bit needs a shingle that only one side has.
-    return near.where((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-                      & ((100 + percent) * (total - differing) >= 2 * percent * total)).select("a", "b")
+    return (100 + percent) * (total - differing) >= 2 * percent * total
 
 
 def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) whose arrays have enough in common."""
+    """Those of `pairs` (a, b) whose long bitmaps leave room for the overlap and whose arrays have enough in common."""
+    near = pairs.join(_side(arrays, "a", "n", "map"), "a").join(_side(arrays, "b", "n", "map"), "b")
+    differing = F.aggregate(F.zip_with("a_map", "b_map", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))), F.lit(0), lambda a, x: a + x)
+    pairs = near.where(_room(F.when((F.size("a_map") > 0) & (F.size("b_map") > 0), differing).otherwise(0), percent)).select("a", "b")
     both = pairs.join(_side(arrays, "a", "shingles"), "a").join(_side(arrays, "b", "shingles"), "b")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return both.where(100 * shared >= percent * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b")
@@ -203,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     pairs = scratch.save(_possible(pairs, sets, percent), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().withColumnRenamed("a", "set_id")
     one = sets.join(wanted, "set_id", "left_semi").select("doc_id")
-    arrays = scratch.save(texts.join(one, "doc_id", "left_semi").mapInArrow(_arrays(width), "set_id long, shingles array<long>"), "arrays")
+    arrays = scratch.save(texts.join(one, "doc_id", "left_semi").mapInArrow(_arrays(width), "set_id long, n long, map array<long>, shingles array<long>"), "arrays")
 
     # Each set first meets one partner; what these links join needs no further comparison.
     links = scratch.save(_links(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), arrays, percent), "first-links")
