@@ -38,6 +38,7 @@ LONG_WORDS = 512
 COMMON_IN_BATCH = 8
 COMMON_SHINGLES = 200_000
 SMALL_TILE = 16
+NEIGHBOURS = 3
 CENTRE_ROUNDS = 3
 
 _BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
@@ -114,7 +115,7 @@ def _first_shingles(width: int, percent: int, common: np.ndarray, rank: np.ndarr
 
 
 def _tiles(percent: int):
-    """From rows in order of (shingle, n, set_id): pairs of small tiles, and the members of large ones."""
+    """From rows in order of (shingle, n, set_id): pairs of small tiles, neighbours by size in large ones, and the members of those."""
     def cut(shingle, set_id, n):
         new = np.ones(len(shingle), bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (set_id[1:] != set_id[:-1])
@@ -124,7 +125,7 @@ def _tiles(percent: int):
         member = np.repeat(size, size)
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for gap in range(1, SMALL_TILE):
-            i = np.flatnonzero((member[gap:] <= SMALL_TILE) & (shingle[gap:] == shingle[:-gap]))
+            i = np.flatnonzero(((member[gap:] <= SMALL_TILE) | (gap <= NEIGHBOURS)) & (shingle[gap:] == shingle[:-gap]))
             i = i[100 * n[i] >= percent * n[i + gap]]
             a.append(set_id[i]), b.append(set_id[i + gap])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -242,9 +243,9 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
 def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, arrays: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """`links` and those found in the large tiles.
 
-    A centre meets all members that no link joins to it yet, then leaves the
-    tile. Tiles that hold one component are done. After some rounds the
-    members still apart meet in full.
+    In each round, every set meets one centre of its tiles, if no link joins
+    them yet. Tiles that hold one component are done. After some rounds, what
+    is still apart meets in full, so no link is missed.
     """
     rest, done = large, False
     for turn in range(CENTRE_ROUNDS + 1):
@@ -257,9 +258,9 @@ def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, array
                                           F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "component")).alias("centre")).where("lo < hi")
         if turn < CENTRE_ROUNDS:
             met = at.join(apart, "shingle")
-            pairs = met.where("component <> centre.component").select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"),
-                                                                        F.col("centre.n").alias("m"), "n")
-            left = met.where("set_id <> centre.set_id").select("shingle", "set_id", "n")
+            pairs = (met.where("component <> centre.component").groupBy(F.col("set_id").alias("b"), "n").agg(F.min("centre").alias("c"))
+                     .select(F.col("c.set_id").alias("a"), "b", F.col("c.n").alias("m"), "n"))
+            left = met.select("shingle", "set_id", "n")
         else:
             kept = at.join(apart, "shingle", "left_semi")
             other = kept.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
