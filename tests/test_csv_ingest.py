@@ -72,3 +72,14 @@ def test_real_export_files_round_trip(spark, sf001):
     bodies = files.select("body").collect()
     records = sum(len(list(csv.reader(io.StringIO(r["body"], newline="")))) - 1 for r in bodies)
     assert X.csv_scan(files).count() + X.csv_quarantine(files).count() == records
+
+
+def test_quotes_inside_and_unclosed_fields_lose_no_record(spark):
+    body = "\n".join(["," + HEADER, _line(0, "c1", track_name='7" mix'), _line(1, "c2", track_name='12" mix', album_name='"a, ""b"""'),
+                      _line(2, "c3"), _line(3, "c4", track_name='"open')]) + "\n"
+    files = spark.createDataFrame([(1, "q.csv", dt.datetime(2026, 3, 2), body)],
+                                  "file_id long, file_name string, exported_at timestamp, body string")
+    good = {r["track_id"]: r for r in X.csv_scan(files).collect()}
+    assert good["c1"]["track_name"] == '7" mix' and good["c2"]["track_name"] == '12" mix'
+    assert good["c2"]["album_name"] == 'a, "b"' and "c3" in good
+    assert len(good) + X.csv_quarantine(files).count() == 4

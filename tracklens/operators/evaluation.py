@@ -66,7 +66,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     per_model = ranked.groupBy("model").agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(wins).alias("_twice_wins"))
-    denom = (F.col("positives") * F.col("negatives")).cast("double") * F.lit(2.0)
+    denom = F.col("positives").cast("double") * F.col("negatives").cast("double") * F.lit(2.0)
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_twice_wins").cast("double") / denom)
     return per_model.select("model", F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),

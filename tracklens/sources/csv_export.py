@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from tracklens import catalog
 
-# One record: unquoted runs and quoted fields (with doubled quotes), up to a line feed.
-# Possessive quantifiers keep the Java regex engine from backtracking over long fields.
-_RECORD = '((?:[^"\\n]++|"[^"]*+(?:""[^"]*+)*+")*+)\\n'
+# A quote opens a quoted field only at the start of a field; elsewhere, and where none closes it, it is
+# ordinary text. Possessive quantifiers keep the Java regex engine from backtracking over long fields.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f'(?:{_QUOTED}[^,\\n]*+|[^,\\n]++)?+'
+_RECORD = f'({_FIELD}(?:,{_FIELD})*+)\\n'
 
 _WHOLE = "^[+-]?[0-9]+$"
 _DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -49,7 +50,7 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def _field_count(record: Column) -> Column:
-    return F.size(F.split(F.regexp_replace(record, _QUOTED, ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(record, f"(^|,){_QUOTED}", "$1"), ",", -1))
 
 
 _TYPE_CODES = {"int": "int", "bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string"}
