@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tracklens.llm.components import components, join_components
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.html_pages import labelled_page
 from tracklens.llm.jaccard_join import near_duplicate_groups
@@ -68,6 +69,18 @@ def test_near_duplicate_groups_equal_all_pairs(docs, scratch):
     assert got == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_later_links_join_the_same_components(spark, scratch):
+    draw = random.Random(9)
+    links = [(draw.randint(-40, 40), draw.randint(-40, 40)) for _ in range(45)] + [(100 + k, 101 + k) for k in range(20)]
+    table = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    whole = {tuple(r) for r in components(table(links), scratch, "whole").collect()}
+    assert len(whole) == len({n for a, b in links if a != b for n in (a, b)})
+    assert all((a, c) not in whole or (b, c) in whole for a, b in links for c in range(-40, 121))
+    for cut in (0, 30, 50):
+        first = components(table(links[:cut]), scratch, f"first-{cut}")
+        assert {tuple(r) for r in join_components(first, table(links[cut:]), scratch, f"later-{cut}").collect()} == whole
+
+
 def test_repeated_passages_equal_byte_by_byte_search(docs, scratch):
     seen, want = set(), {}
     for k, text in sorted((r["doc_id"], r["text"]) for r in docs.collect()):

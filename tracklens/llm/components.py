@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tracklens.sources.scratch import Scratch
 
 
+def _state(edges: DataFrame):
+    """Number and checksum of `edges`, to tell whether a step has changed them."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(node, component) for each node of `links` (a, b): component is the smallest node that links reach.
 
@@ -17,7 +22,7 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     links there are no rows.
     """
     edges = scratch.save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0")
-    before, step = None, 0
+    before, step = _state(edges), 0
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -28,10 +33,27 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         small = hung.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lowest.select("a", "m")).distinct()
         step += 1
         edges = scratch.save(small, f"{name}-{step}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _state(edges)
         scratch.drop(f"{name}-{step - 1}")
         if now == before:
             break
         before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def join_components(labels: DataFrame, links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """What `components` returned as `labels`, after more `links` (a, b).
+
+    Only links between different components are followed, each component as
+    one node, so this costs far less than starting anew from all links.
+    """
+    end = lambda c: labels.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
+    apart = scratch.save(links.join(end("a"), "a", "left").join(end("b"), "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).where("a <> b").distinct(), f"{name}-apart")
+    if apart.isEmpty():
+        return labels
+    joined = components(apart, scratch, name)
+    moved = labels.join(joined.toDF("component", "lowest"), "component", "left").select(
+        "node", F.coalesce("lowest", "component").alias("component"))
+    return scratch.save(moved.union(joined.join(labels, "node", "left_anti")), f"{name}-labels")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklens.llm.components import components
+from tracklens.llm.components import components, join_components
 from tracklens.llm.text_arrays import SHINGLE_BITS, column, mixed, numbers, shingles
 from tracklens.sources.scratch import Scratch
 
@@ -228,9 +228,8 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     label = components(links, scratch, "first-groups")
     rest = (pairs.join(label.toDF("a", "of_a"), "a", "left").join(label.toDF("b", "of_b"), "b", "left")
             .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
-    links = links.union(scratch.save(_links(rest, arrays, percent), "links"))
-    links = _join_large_tiles(large, links, sets, arrays, scratch, percent)
-    groups = components(links, scratch, "groups")
+    label = join_components(label, scratch.save(_links(rest, arrays, percent), "links"), scratch, "groups")
+    groups = _join_large_tiles(large, label, sets, arrays, scratch, percent)
     scratch.drop("tiles", "sets", "pairs", "arrays")
 
     joined = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -240,18 +239,17 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
-def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, arrays: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """`links` and those found in the large tiles.
+def _join_large_tiles(large: DataFrame, labels: DataFrame, sets: DataFrame, arrays: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """The components `labels` (node, component), joined by the links found in the large tiles.
 
     In each round, every set meets one centre of its tiles, if no link joins
     them yet. Tiles that hold one component are done. After some rounds, what
     is still apart meets in full, so no link is missed.
     """
-    rest, done = large, False
+    rest = large
     for turn in range(CENTRE_ROUNDS + 1):
         if rest.isEmpty():
             break
-        labels = components(links, scratch, f"turn-{turn}")
         at = rest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
         apart = at.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
@@ -269,5 +267,5 @@ def _join_large_tiles(large: DataFrame, links: DataFrame, sets: DataFrame, array
         pairs = pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = scratch.save(_links(_possible(pairs, sets, percent), arrays, percent), f"links-{turn}")
         rest = scratch.save(left, f"rest-{turn}")
-        links = links.union(found)
-    return links
+        labels = join_components(labels, found, scratch, f"turn-{turn}")
+    return labels
