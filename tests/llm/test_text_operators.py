@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tracklens.llm import nearest
 from tracklens.llm.components import components, join_components
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.html_pages import labelled_page
@@ -200,6 +201,20 @@ def test_neighbours_reach_recall_on_odd_vectors(spark, scratch):
     assert len(got) == 24 * 5 and found >= 0.9 * len(got)
 
 
+def test_neighbours_in_hundreds_of_lists_equal_brute_force(spark, scratch, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 40)
+    monkeypatch.setattr(nearest, "PART_ROWS", 700)
+    monkeypatch.setattr(nearest, "ASKED_ROWS", 50)
+    x = np.random.default_rng(2).normal(size=(12_000, 64))  # no clusters: neighbours lie in any list
+    x[:2000] = x[:20].repeat(100, axis=0) + 0.1 * x[:2000]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, scratch).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    score = unit[::100] @ unit.T
+    score[np.arange(120), np.arange(0, 12_000, 100)] = -2
+    assert got == {(100 * q, k + 1): i for q, row in enumerate(np.argsort(-score, axis=1)[:, :5]) for k, i in enumerate(row)}
+
+
 def test_empty_tables(spark, docs, scratch):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicate_groups(none, scratch).isEmpty()
