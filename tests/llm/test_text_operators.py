@@ -172,6 +172,16 @@ def test_main_text_of_pages(spark):
     assert sum(bool(t) for t in default_model().texts(unseen)) >= 48
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title></head><body><script>for(i=0;i<a.length;i++)f(i);</script>",
+    "<head><meta charset=utf-8><title>a <b</title><body>",
+    "<body><style>a::after{content:'<b'}</STYLE ><svg><!-- </svg> --><text>no</text></svg>",
+])
+def test_text_after_unseen_elements_is_kept(before):
+    words = "Some text that goes on for a while, as texts do."
+    assert default_model().texts([f"<html>{before}<article><p>{words}</p></article><script>g()</script></body></html>"]) == [words]
+
+
 def test_archives_round_trip_and_salvage(spark, scratch):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b", None), (4, "u", "WARC/1.1\r\n\r\n\r\n"), (5, "u", "short"), (6, "u", "short")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from dataclasses import dataclass, field
+from functools import cache
 from html import unescape
 
 MARK = "data-main"
@@ -13,7 +14,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']
 _WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head iframe math noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("iframe math noscript object script select style svg template textarea title".split())
+# Those of them that hold markup; what is in the others is plain text, whatever it looks like.
+_MARKUP = frozenset("math object select svg template".split())
 CLOSED_BY_BLOCK = frozenset({"p"})
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table".split())
@@ -72,16 +75,22 @@ class Page:
         return out
 
 
+@cache
+def _closing(name: str) -> re.Pattern:
+    """The closing tag of an unseen element as group 1; in markup, comments and scripts are matched as a whole, without the group."""
+    whole = r"<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?</(?:script|style)\s*>|" if name in _MARKUP else ""
+    return re.compile(rf"{whole}(</{name}(?=[\s/>])[^>]*>)", re.S | re.I)
+
+
+def _after(html: str, name: str, at: int) -> int:
+    """Where the unseen element ends whose content begins at `at`: after its own closing tag, or with the page."""
+    return next((m.end() for m in _closing(name).finditer(html, at) if m[1]), len(html))
+
+
 def parse(html: str) -> Page:
     """The page's blocks and text. Unclosed and wrongly nested elements are closed as browsers do; unseen elements are skipped."""
-    page, stack, links, at, skip = Page(), [(0, "html")], 0, 0, ""
-    for tag in _TAG.finditer(html):
-        if skip:
-            # What looks like a tag inside a script is part of the script.
-            if not (tag[1] and tag[2].lower() == skip):
-                continue
-            skip, at = "", tag.end()
-            continue
+    page, stack, links, at = Page(), [(0, "html")], 0, 0
+    while tag := _TAG.search(html, at):
         if tag.start() > at:
             page.texts.append((stack[-1][0], unescape(html[at: tag.start()]), links > 0))
         at = tag.end()
@@ -89,7 +98,7 @@ def parse(html: str) -> Page:
             continue
         name, closes = tag[2].lower(), bool(tag[1])
         if name in UNSEEN:
-            skip = "" if closes or tag[3].endswith("/") else name
+            at = at if closes or tag[3].endswith("/") else _after(html, name, at)
         elif name == "a":
             links = 0 if closes else 1
         elif name in VOID:
@@ -101,7 +110,7 @@ def parse(html: str) -> Page:
                 while stack.pop()[1] != name:
                     pass
             page.texts.append((stack[-1][0], " ", False))
-        elif name == "html":
+        elif name in ("html", "head"):
             continue
         else:
             for k in range(len(stack) - 1, 0, -1):
@@ -115,7 +124,7 @@ def parse(html: str) -> Page:
             page.names.append(" ".join("".join(m) for m in marks) + (" " + MARK + tag[3].split(MARK + '="')[1][0] if MARK in tag[3] else ""))
             stack.append((len(page.parent) - 1, name))
             page.texts.append((stack[-1][0], " ", False))
-    if not skip and at < len(html):
+    if at < len(html):
         page.texts.append((stack[-1][0], unescape(html[at:]), links > 0))
     return page
 
