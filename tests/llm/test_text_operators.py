@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -196,6 +197,23 @@ def test_archives_round_trip_and_salvage(spark, scratch):
     assert [r.get("record_id") for r in found] == ["a", None, "c"] and found[1]["quarantined_bytes"] == len(record("b")) - 6
 
 
+def test_salvage_of_archives_damaged_at_the_start():
+    record = lambda name, body: b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (name, len(body), body)
+    noise = np.random.default_rng(6).bytes(200_000)
+    members = [gzip.compress(record(name, body)) for name, body in ((b"a", noise), (b"b", b"body"), (b"c", noise), (b"d", b""))]
+    names = lambda data: [r.get("record_id") for r in salvage(data)]
+    assert names(b"".join(members)) == ["a", "b", "c", "d"]
+    # Damaged on purpose: zeros over the first disk block, and a wrong first byte.
+    for start in (4096, 1):
+        data = bytes(start) + b"".join(members)[start:]
+        found = list(salvage(data))
+        assert [r["record_id"] for r in found if "reason" not in r] == ["b", "c", "d"]
+        assert sum(r.get("quarantined_bytes", 0) for r in found) == len(members[0])
+    # A damaged plain record whose payload is compressed: the payload is no record.
+    assert names(b"X" + record(b"e", gzip.compress(b"page")) + record(b"f", b"") + members[1]) == [None, "e", "f", "b"]
+    assert names(record(b"e", gzip.compress(b"page"))[10:] + record(b"f", b"") + members[1]) == [None, "f", "b"]
+
+
 def test_neighbours_reach_recall_on_odd_vectors(spark, scratch):
     draw = np.random.default_rng(1)
     x = np.repeat(draw.normal(size=(30, 8)), 40, axis=0) + 0.3 * draw.normal(size=(1200, 8))

@@ -19,6 +19,8 @@ RECORDS_PER_FILE = 5000
 _END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(_MEMBER))
+_STEP = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = ("file string, offset long, record_id string, record_type string, url string, payload_digest string, payload_length long, "
            "refers_to string, payload binary, quarantined_bytes long, reason string")
@@ -90,43 +92,47 @@ def _parse(data: bytes, at: int) -> tuple[dict | None, int, str]:
             "payload": None if kind == "revisit" else payload}, end + 4, ""
 
 
-def _next_version(data: bytes, at: int) -> int:
-    found = _VERSION.search(data, at)
-    return found.start() if found else len(data)
+def _unpack(data: bytes, at: int) -> tuple[bytes | None, int]:
+    """What the compressed member at `at` holds and where it ends, or None if it can't be unpacked."""
+    member, plain = zlib.decompressobj(31), []
+    view = memoryview(data)
+    try:
+        while not member.eof and at < len(data):
+            plain.append(member.decompress(view[at: at + _STEP]))
+            at = min(at + _STEP, len(data))
+    except zlib.error:
+        return None, at
+    return (b"".join(plain), at - len(member.unused_data)) if member.eof else (None, at)
+
+
+def _next_start(data: bytes, at: int) -> int:
+    """The next version line or the next member that unpacks to a record, whichever is nearer."""
+    for found in _START.finditer(data, at):
+        if found[0] != _MEMBER or any("reason" not in row for row in salvage(_unpack(data, found.start())[0] or b"")):
+            return found.start()
+    return len(data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All readable records of an archive, and a row for each stretch of bytes that had to be skipped.
 
-    After a failed check the search goes on at the next version line or, in a
-    compressed archive, at the next member that can be unpacked. Offsets are
-    those of the file; a record in a compressed member has the member's.
+    After a failed check the search goes on at the next version line or at the
+    next compressed member that holds a record, whatever the archive began
+    with. Offsets are those of the file; a record in a compressed member has
+    the member's.
     """
     at = 0
-    packed = _MEMBER in data[:1024] and not _VERSION.match(data)
     while at < len(data):
-        if not packed:
-            record, end, reason = _parse(data, at)
-            if record:
-                yield {"offset": at, **record}
-            else:
-                end = _next_version(data, at + 1)
-                yield {"offset": at, "quarantined_bytes": end - at, "reason": reason}
-            at = end
-            continue
-        member, plain = zlib.decompressobj(31), None
-        try:
-            plain = member.decompress(data[at:]) if data.startswith(_MEMBER, at) else None
-        except zlib.error:
-            pass
-        if plain is None or not member.eof:
-            end = data.find(_MEMBER, at + 1)
-            end = end if end >= 0 else len(data)
-            yield {"offset": at, "quarantined_bytes": end - at, "reason": "member can't be unpacked"}
+        if data.startswith(_MEMBER, at):
+            plain, end = _unpack(data, at)
+            rows, reason = None if plain is None else (row | {"offset": at} for row in salvage(plain)), "member can't be unpacked"
         else:
-            end = len(data) - len(member.unused_data)
-            for row in salvage(plain) if plain else ():
-                yield row | {"offset": at}
+            record, end, reason = _parse(data, at)
+            rows = [{"offset": at, **record}] if record else None
+        if rows is None:
+            end = _next_start(data, at + 1)
+            rows = [{"offset": at, "quarantined_bytes": end - at, "reason": reason}]
+        yield from rows
         at = end
 
 
