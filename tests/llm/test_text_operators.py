@@ -163,6 +163,15 @@ def test_languages_of_held_out_texts(spark, sf0001, docs):
     assert identify_languages(docs, empty).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_languages_of_often_repeated_texts(spark):
+    # Made-up texts: two languages, one of them all copies of three texts.
+    few = [f"zzyzx qorvax {w} wuxqy" for w in ("kwyjix", "vozqux", "jaxwyk")]
+    rows = [(t, "xx") for t in few for _ in range(1000)] + [(_text(20), "yy") for _ in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = identify_languages(docs.distinct(), fit_language_model(docs, per_language=20)).select("lang", "lang_pred").collect()
+    assert len(found) == 63 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
 def test_main_text_of_pages(spark):
     html = ("<body><nav><a href=/>Home</a></nav><article><h1>A &amp; b</h1><p>Some <b>bo</b>ld text that goes on for a while,\n as it does."
             "<p>Another part of it follows here.</article><script>'</p>'</script><section class=comments><p>Nice, I liked it a lot.</p></section><footer>c</footer>")

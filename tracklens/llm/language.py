@@ -102,13 +102,13 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Train on about `per_language` texts of each language from `labelled` (text, lang).
+    """Train on about `per_language` different texts of each language from `labelled` (text, lang).
 
     Rows without label or text are left out. The sample is drawn by a hash of
-    the text, so it is the same in each run and holds repeated texts together.
+    the text, so it is the same in each run; a repeated text counts once.
     """
-    known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["n"] for r in known.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(counts)
     families = sorted({_FAMILY.get(c, c) for c in languages})
     duels = [*combinations(families, 2)]
@@ -117,7 +117,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     if not duels:
         return LanguageModel(languages, {})
     share = F.create_map(*(F.lit(v) for c in languages for v in (c, min(1.0, per_language / counts[c]))))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    drawn = known.where(F.pmod("hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = drawn.groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
