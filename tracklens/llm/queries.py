@@ -8,13 +8,16 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklens.llm.collocations import collocations
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.jaccard_join import near_duplicate_groups
 from tracklens.llm.language import fit_language_model, identify_languages
+from tracklens.llm.lexical_search import best_documents
 from tracklens.llm.main_text import extract_main_text
 from tracklens.llm.mixing import mix_sources
 from tracklens.llm.nearest import nearest_neighbours
 from tracklens.llm.repeated_passages import remove_repeated_passages
+from tracklens.llm.secrets_scan import KINDS, find_secrets
 from tracklens.llm.token_counts import line_sections, section_token_counts
 from tracklens.llm.token_files import read_token_checksums, write_token_files
 from tracklens.llm.web_archive import read_archives, write_archives
@@ -102,3 +105,25 @@ def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each line of each document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", line_sections(F.col("text")).alias("sections"))
     return section_token_counts(docs, tokenizer_path())
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), Scratch(spark, "search"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    found = find_secrets(_table(spark, tables_dir, "documents"), Scratch(spark, "secrets"))
+    name = F.array(*(F.lit(k) for k in KINDS))
+    places = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", name[s["kind"]], s["start"], s["end"])), ",")
+    of_kind = lambda k: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(k))).cast("long").alias(f"n_{k}")
+    by_form = F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))
+    return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"),
+                        F.sha2(places(by_form).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"), of_kind("random"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's first 2000 phrases whose words belong together."""
+    found = collocations(_table(spark, tables_dir, "documents"), Scratch(spark, "phrases"))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score", F.col("at.doc_id").alias("found_in"))
