@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracklens.llm import nearest
+from tracklens.llm import jaccard_join, nearest
 from tracklens.llm.components import components, join_components
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.html_pages import labelled_page
@@ -57,7 +57,7 @@ def scratch(spark):
     return Scratch(spark, "tests")
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs, scratch):
+def _groups_of_all_pairs(docs) -> dict[int, tuple[int, int]]:
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i: i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
@@ -67,8 +67,27 @@ def test_near_duplicate_groups_equal_all_pairs(docs, scratch):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
             lo, hi = sorted((group[a], group[b]))
             group = {k: lo if g == hi else g for k, g in group.items()}
-    got = {r[0]: (r[1], r[2]) for r in near_duplicate_groups(docs, scratch).collect()}
-    assert got == {k: (len(s), group[k]) for k, s in sets.items()}
+    return {k: (len(s), group[k]) for k, s in sets.items()}
+
+
+def test_near_duplicate_groups_equal_all_pairs(docs, scratch):
+    assert {r[0]: (r[1], r[2]) for r in near_duplicate_groups(docs, scratch).collect()} == _groups_of_all_pairs(docs)
+
+
+def test_a_large_group_of_near_copies_and_a_common_line(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL_TILE", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 40)
+    base, line, texts = _text(90).split(), _text(30), []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(_draw.randint(0, 6)):
+            words[_draw.randrange(90)] = _draw.choice(WORDS)
+        texts.append(" ".join(words))
+    texts += [f"{line} {_text(_draw.randint(1, 25))}" for _ in range(120)] + texts[:9]
+    near = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    want = _groups_of_all_pairs(near)
+    assert 20 < len({g for _, g in want.values()}) < 200
+    assert {r[0]: (r[1], r[2]) for r in near_duplicate_groups(near, scratch).collect()} == want
 
 
 def test_later_links_join_the_same_components(spark, scratch):

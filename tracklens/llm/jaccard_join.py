@@ -4,13 +4,15 @@ Texts are sets of shingles (runs of five words). Two texts of Jaccard
 similarity s or more must share one of their first n - ceil(s * n) + 1
 shingles in any common order, so only those are exchanged. The order puts
 shingles that many texts share last, which keeps common passages out of the
-exchange. Texts that meet under a shingle form a tile; within it, pairs must
-lie in one size band, their hashed bitmaps must leave room for the overlap,
-and then the sorted shingle arrays are intersected.
-
-The aim is the groups, not all pairs. In a large tile each text is first
-compared with one centre after another; what those links already join is not
-compared again, and what they leave apart is compared in full.
+exchange, and shingles that only one text has stay out as well. Texts that
+meet under a shingle form a tile; within it, pairs must lie in one size band,
+their hashed bitmaps must leave room for the overlap, and then the sorted
+shingle arrays are intersected.
+
+The aim is the groups, not all pairs. Large tiles are cut into blocks, whose
+bitmaps are compared within a task. First each text names one partner; what
+those links join is not compared again, and what they leave apart is compared
+in full.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.llm.components import components, join_components
+from tracklens.llm.hash_filter import hash_bitmap, maybe_held
 from tracklens.llm.text_arrays import SHINGLE_BITS, column, mixed, numbers, shingles
 from tracklens.sources.scratch import Scratch
 
@@ -33,16 +36,17 @@ BITMAP_WORDS = 32
 # Sets of more shingles than LONG_SET also have a bitmap of LONG_WORDS words; the short one is full of noise for them.
 LONG_SET = 1000
 LONG_WORDS = 512
-# Only the order of shingles, never the result, depends on these: a shingle is common when so many
-# texts of one batch hold it, and the order knows at most so many common ones.
-COMMON_IN_BATCH = 8
+# Only the order of shingles, never the result, depends on these. Without common shingles a set's first ones have
+# the lowest hashes, so only hashes below COUNTED are counted. A shingle is common when so many texts hold it, and
+# the order knows at most so many common ones.
+COUNTED = int(0.4 * (1 << SHINGLE_BITS))
+COMMON = 16
 COMMON_SHINGLES = 200_000
 SMALL_TILE = 16
-NEIGHBOURS = 3
-CENTRE_ROUNDS = 3
+BLOCK_TEXTS = 2048
 
 _BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
-_PROFILE = "doc_id long, n_shingles long, set_id long, shingle long, n_texts long" + "".join(f", {b} long" for b in _BITS)
+_PROFILE = "doc_id long, n_shingles long, set_id long" + "".join(f", {b} long" for b in _BITS)
 
 
 def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,92 +65,63 @@ def _bitmaps(rows: int, owner: np.ndarray, hashes: np.ndarray, words: int = BITM
 
 
 def _profiles(width: int):
-    """Per text its set's size, id and bitmap; per batch the shingles that many of its different texts hold."""
+    """Size, id and bitmap of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, seen, known = column(batch, "doc_id"), [], np.empty(0, np.int64)
             sizes, sets, maps = (np.zeros((len(batch), *more), np.int64) for more in ((), (), (BITMAP_WORDS,)))
             for first, owner, hashes in shingles(column(batch, "text"), width):
                 end = first + int(owner.max(initial=-1)) + 1
-                n, set_id = _set_ids(end - first, owner, hashes)
-                sizes[first:end], sets[first:end], maps[first:end] = n, set_id, _bitmaps(end - first, owner, hashes)
-                _, once = np.unique(set_id, return_index=True)
-                new = np.zeros(end - first, bool)
-                new[once] = ~np.isin(set_id[once], known)
-                known = np.concatenate([known, set_id[new]])
-                seen.append(hashes[new[owner]])
-            held, counts = np.unique(np.concatenate(seen or [np.empty(0, np.int64)]), return_counts=True)
-            held, counts = held[counts >= COMMON_IN_BATCH], counts[counts >= COMMON_IN_BATCH]
-            none, gap = pa.nulls(len(batch), pa.int64()), pa.nulls(len(held), pa.int64())
-            names = ["doc_id", "n_shingles", "set_id", "shingle", "n_texts", *_BITS]
+                sizes[first:end], sets[first:end] = _set_ids(end - first, owner, hashes)
+                maps[first:end] = _bitmaps(end - first, owner, hashes)
             maps = [pa.array(np.ascontiguousarray(m)) for m in maps.T]
-            yield pa.record_batch([ids.cast(pa.int64()), pa.array(sizes), pa.array(sets), none, none, *maps], names)
-            yield pa.record_batch([gap, gap, gap, pa.array(held), pa.array(counts), *[gap] * BITMAP_WORDS], names)
+            yield pa.record_batch([column(batch, "doc_id").cast(pa.int64()), pa.array(sizes), pa.array(sets), *maps],
+                                  ["doc_id", "n_shingles", "set_id", *_BITS])
     return run
 
 
-def _first_shingles(width: int, percent: int, common: np.ndarray, rank: np.ndarray):
-    """The shingles under which a set must meet any set similar enough. Repeated sets of a batch are sent once."""
+def _different_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(size and id of each text's set, text of each shingle, its hash), where sets that repeat within the batch have no shingles."""
+    known = np.empty(0, np.int64)
+    for _, owner, hashes in shingles(column(batch, "text"), width):
+        n, set_id = _set_ids(int(owner.max(initial=-1)) + 1, owner, hashes)
+        _, once = np.unique(set_id, return_index=True)
+        new = np.zeros(len(n), bool)
+        new[once] = (n[once] > 0) & ~np.isin(set_id[once], known)
+        known = np.concatenate([known, set_id[new]])
+        keep = new[owner]
+        yield np.where(new, n, 0), set_id, owner[keep], hashes[keep]
+
+
+def _counted_shingles(width: int):
+    """How many different texts of a batch hold each shingle with a hash below COUNTED."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = np.empty(0, np.int64)
-            for _, owner, hashes in shingles(column(batch, "text"), width):
-                rows = int(owner.max(initial=-1)) + 1
-                n, set_id = _set_ids(rows, owner, hashes)
-                _, once = np.unique(set_id, return_index=True)
-                new = np.zeros(rows, bool)
-                new[once] = (n[once] > 0) & ~np.isin(set_id[once], known)
-                known = np.concatenate([known, set_id[new]])
-                keep = new[owner]
-                owner, hashes = owner[keep], hashes[keep]
+            for *_, hashes in _different_sets(batch, width):
+                held, texts = np.unique(hashes[hashes < COUNTED], return_counts=True)
+                yield pa.record_batch([pa.array(held), pa.array(texts)], ["shingle", "texts"])
+    return run
+
+
+def _first_shingles(width: int, percent: int, common: np.ndarray, rank: np.ndarray, shared):
+    """The shingles under which a set must meet any set similar enough, but for those that no other set has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, set_id, owner, hashes in _different_sets(batch, width):
                 if len(common):
                     at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
                     level = np.where(common[at] == hashes, rank[at], 0)
-                    mixed_rows = np.bincount(owner, level, rows) > 0
+                    mixed_rows = np.bincount(owner, level, len(n)) > 0
                     part = np.flatnonzero(mixed_rows[owner])
                     order = part[np.lexsort((level[part], owner[part]))]
                     hashes[part] = hashes[order]
-                n = np.where(new, n, 0)
                 place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-                first = place < (n - -(-percent * n // 100) + 1)[owner]
+                first = np.flatnonzero(place < (n - -(-percent * n // 100) + 1)[owner])
+                first = first[(hashes[first] >= COUNTED) | maybe_held(shared.value, hashes[first])]
                 yield pa.record_batch([pa.array(hashes[first]), pa.array(set_id[owner[first]]), pa.array(n[owner[first]])],
                                       ["shingle", "set_id", "n"])
     return run
 
 
-def _tiles(percent: int):
-    """From rows in order of (shingle, n, set_id): pairs of small tiles, neighbours by size in large ones, and the members of those."""
-    def cut(shingle, set_id, n):
-        new = np.ones(len(shingle), bool)
-        new[1:] = (shingle[1:] != shingle[:-1]) | (set_id[1:] != set_id[:-1])
-        shingle, set_id, n = shingle[new], set_id[new], n[new]
-        start = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])) if len(shingle) else np.empty(0, np.int64)
-        size = np.diff(np.append(start, len(shingle)))
-        member = np.repeat(size, size)
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for gap in range(1, SMALL_TILE):
-            i = np.flatnonzero(((member[gap:] <= SMALL_TILE) | (gap <= NEIGHBOURS)) & (shingle[gap:] == shingle[:-gap]))
-            i = i[100 * n[i] >= percent * n[i + gap]]
-            a.append(set_id[i]), b.append(set_id[i + gap])
-        a, b = np.concatenate(a), np.concatenate(b)
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0) if len(a) else np.empty((0, 2), np.int64)
-        large = member > SMALL_TILE
-        yield pa.record_batch([pa.nulls(len(pairs), pa.int64()), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["shingle", "a", "b"])
-        yield pa.record_batch([pa.array(shingle[large]), pa.array(set_id[large]), pa.array(n[large])], ["shingle", "a", "b"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * 3
-        for batch in batches:
-            rows = [np.concatenate([h, numbers(column(batch, c))]) for h, c in zip(held, ("shingle", "set_id", "n"))]
-            if not len(rows[0]):
-                continue
-            last = int(np.searchsorted(rows[0], rows[0][-1]))
-            held = [x[last:] for x in rows]
-            yield from cut(*(x[:last] for x in rows))
-        yield from cut(*held)
-    return run
-
-
 def _arrays(width: int):
     """Each set with its sorted shingles and, if it is long, its long bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,19 +177,25 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     doc_id keep their size and get no component of their own.
     """
     texts = docs.select("doc_id", "text")
-    profile = scratch.save(texts.mapInArrow(_profiles(width), _PROFILE), "profiles")
-    members = profile.where("n_shingles is not null")
-    seen = (profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n_texts").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect())
+    members = scratch.save(texts.mapInArrow(_profiles(width), _PROFILE), "profiles")
+    counts = scratch.save(texts.mapInArrow(_counted_shingles(width), "shingle long, texts long").groupBy("shingle")
+                          .agg(F.sum("texts").alias("texts")).where("texts > 1"), "counts")
+    shared = docs.sparkSession.sparkContext.broadcast(hash_bitmap(counts, "shingle"))
+    seen = counts.where(F.col("texts") >= COMMON).orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()
     seen.sort()
     common = np.array([r["shingle"] for r in seen], np.int64)
-    rank = np.array([1 + int(4 * math.log2(r["n"])) for r in seen], np.int64)
-
-    met = (texts.mapInArrow(_first_shingles(width, percent, common, rank), "shingle long, set_id long, n long")
-           .repartition("shingle").sortWithinPartitions("shingle", "n", "set_id"))
-    tiles = scratch.save(met.mapInArrow(_tiles(percent), "shingle long, a long, b long"), "tiles")
-    pairs = tiles.where("shingle is null").select("a", "b").distinct()
-    large = tiles.where("shingle is not null").select("shingle", F.col("a").alias("set_id"), F.col("b").alias("n"))
+    rank = np.array([1 + int(4 * math.log2(r["texts"])) for r in seen], np.int64)
+
+    met = scratch.save(texts.mapInArrow(_first_shingles(width, percent, common, rank, shared), "shingle long, set_id long, n long").distinct(), "met")
+    tiles = met.join(met.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle")
+    large = tiles.where(F.col("size") > SMALL_TILE)
+    # A small tile's members, by size: each meets those after it.
+    member = F.array_sort(F.collect_list(F.struct("n", "set_id")))
+    small = tiles.where(F.col("size") <= SMALL_TILE).groupBy("shingle").agg(member.alias("members"))
+    pairs = (small.select("members", F.posexplode("members").alias("place", "x"))
+             .select("x", F.explode(F.expr("slice(members, place + 2, size(members))")).alias("y"))
+             .where(f"100 * x.n >= {percent} * y.n")
+             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
     sets = scratch.save(members.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(b).alias(b) for b in _BITS)), "sets")
@@ -230,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
             .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
     label = join_components(label, scratch.save(_links(rest, arrays, percent), "links"), scratch, "groups")
     groups = _join_large_tiles(large, label, sets, arrays, scratch, percent)
-    scratch.drop("tiles", "sets", "pairs", "arrays")
+    scratch.drop("counts", "met", "sets", "pairs", "arrays")
 
     joined = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     joined = joined.withColumn("class", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
@@ -239,33 +220,46 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id")).alias("component_id"))
 
 
+def _compared(percent: int, first_only: bool):
+    """Pairs of different components in two blocks whose sizes and bitmaps leave room for the overlap: all, or one for each text."""
+    def run(block: pa.Table) -> pa.Table:
+        own, other = (numbers(column(block, c).combine_chunks()) for c in ("own", "other"))
+        ids, n, component = (numbers(column(block, c).combine_chunks()) for c in ("set_id", "n", "component"))
+        maps = np.stack([numbers(column(block, b).combine_chunks()) for b in _BITS], 1).view(np.uint64)
+        # Rows of the largest component need no turn of their own: every other row meets them.
+        _, of, members = np.unique(component, return_inverse=True, return_counts=True)
+        most = of == members.argmax() if len(ids) else of > 0
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in np.flatnonzero(~most):
+            facing = (other == own[i]) & (own == other[i])
+            near = np.flatnonzero(facing & (of != of[i]) & (first_only | most | (ids > ids[i])) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])))
+            total = n[near] + n[i]
+            differing = np.bitwise_count(maps[near] ^ maps[i]).sum(1, dtype=np.int64)
+            near = ids[near[(100 + percent) * (total - differing) >= 2 * percent * total]]
+            near = np.sort(near)[:1] if first_only else near
+            a.append(near), b.append(np.full(len(near), ids[i]))
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
 def _join_large_tiles(large: DataFrame, labels: DataFrame, sets: DataFrame, arrays: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """The components `labels` (node, component), joined by the links found in the large tiles.
 
-    In each round, every set meets one centre of its tiles, if no link joins
-    them yet. Tiles that hold one component are done. After some rounds, what
-    is still apart meets in full, so no link is missed.
+    Every two blocks of a tile meet in a task of their own, unless the tile
+    holds one component. The second time no pair is left out.
     """
-    rest = large
-    for turn in range(CENTRE_ROUNDS + 1):
-        if rest.isEmpty():
-            break
-        at = rest.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At first each text takes part in its largest tile only.
+    main = large.groupBy("set_id", "n").agg(F.max(F.struct("size", "shingle")).alias("tile")).select("tile.shingle", "set_id", "n")
+    for turn, tiles in (("one", main), ("all", large.select("shingle", "set_id", "n"))):
+        at = tiles.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         apart = at.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                          F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "component")).alias("centre")).where("lo < hi")
-        if turn < CENTRE_ROUNDS:
-            met = at.join(apart, "shingle")
-            pairs = (met.where("component <> centre.component").groupBy(F.col("set_id").alias("b"), "n").agg(F.min("centre").alias("c"))
-                     .select(F.col("c.set_id").alias("a"), "b", F.col("c.n").alias("m"), "n"))
-            left = met.select("shingle", "set_id", "n")
-        else:
-            kept = at.join(apart, "shingle", "left_semi")
-            other = kept.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-            pairs = kept.withColumnRenamed("set_id", "a").join(other, "shingle").where("a < b and component <> other")
-            left = rest.limit(0)
-        pairs = pairs.where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = scratch.save(_links(_possible(pairs, sets, percent), arrays, percent), f"links-{turn}")
-        rest = scratch.save(left, f"rest-{turn}")
-        labels = join_components(labels, found, scratch, f"turn-{turn}")
+                                          F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks")).where("lo < hi").select("shingle", "blocks")
+        rows = at.join(apart, "shingle").withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)"))
+        rows = rows.join(sets.select("set_id", *_BITS), "set_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        # The work grows with the square of a block's rows, so small partitions are not to be joined.
+        rows = rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).repartition(tasks, "shingle", "i", "j")
+        pairs = rows.groupBy("shingle", "i", "j").applyInArrow(_compared(percent, turn == "one"), "a long, b long").distinct()
+        labels = join_components(labels, scratch.save(_links(pairs, arrays, percent), f"links-{turn}"), scratch, f"tiles-{turn}")
     return labels
