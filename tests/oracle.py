@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, bool):
         return v
     if isinstance(v, float):

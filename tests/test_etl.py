@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from tracklens import catalog
 from tracklens.plans import analytics as A
 from tracklens.plans import cleaning_jobs as CJ
 from tracklens.plans import etl
@@ -53,3 +54,64 @@ def test_csv_etl_matches_cleaning_of_parsed_records(spark, sf001):
     rejects = spark.read.parquet(os.path.join(out, "rejects")).count()
     assert rejects + tracks == scanned
     assert quarantined == etl.csv_quarantine(spark, sf001).count()
+
+
+def test_folder_of_csv_files_gives_the_same_tracks(spark, sf0001):
+    """Ordinary files, with LF or CR LF as record end, against the export files held in a table."""
+    want = tempfile.mkdtemp(prefix="csv-etl-")
+    etl.csv_etl_job(spark, sf0001, want)
+    rows = spark.read.parquet(f"{sf0001}/export_files.parquet").orderBy("exported_at", "file_id").collect()
+    for ends in (lambda t: t, lambda t: t.replace("\r\n", "\n")):
+        folder, out = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="folder-etl-")
+        for k, r in enumerate(rows):
+            with open(os.path.join(folder, f"part {k:05d}.CSV" if k % 2 else f"part {k:05d}.csv"), "w", encoding="utf-8", newline="") as f:
+                f.write(("\ufeff" if k == 1 else "") + ends(r["body"]))
+        with open(os.path.join(folder, "readme.txt"), "w") as f:
+            f.write("not an export")
+        tracks = etl.csv_folder_etl(spark, folder, out)
+        assert _same(tracks, spark.read.parquet(os.path.join(want, "tracks"))) and tracks.count() > 50
+        for table in ("genre_summary", "artist_summary"):
+            assert _same(spark.read.parquet(os.path.join(out, table)), spark.read.parquet(os.path.join(want, table)))
+        assert spark.read.parquet(os.path.join(out, "quarantine")).count() == etl.csv_quarantine(spark, sf0001).count()
+
+
+def test_folder_without_csv_files_fails_and_writes_nothing(spark):
+    folder, out = tempfile.mkdtemp(prefix="exports-"), os.path.join(tempfile.mkdtemp(prefix="folder-etl-"), "out")
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("no export")
+    with pytest.raises(ValueError):
+        etl.csv_folder_etl(spark, folder, out)
+    assert not os.path.exists(out)
+
+
+def test_index_column_is_noticed_in_a_file_with_only_a_header(spark):
+    header = ",".join(catalog.RAW_DATA_COLUMNS)
+    schema = "file_id long, exported_at timestamp, body string"
+    for first, dropped in ((",", True), ("", False)):
+        files = spark.createDataFrame([(1, None, first + header + "\n"), (2, None, header + "\n")], schema)
+        report = etl.publish_exports(files, tempfile.mkdtemp(prefix="header-")).first()
+        assert ("Dropped unnamed index column" in report["issues_fixed"]) == dropped and report["start_rows"] == 0
+
+
+@pytest.mark.parametrize("job", [A.genre_summary, A.artist_summary, CJ.cleaning_rejects, etl.csv_quarantine, CJ.quality_report],
+                         ids=lambda job: job.__name__)
+def test_single_outputs_are_written_and_replaced(spark, sf001, job):
+    out = os.path.join(tempfile.mkdtemp(prefix="single-"), "table")
+    for _ in range(2):
+        returned = job(spark, sf001, out)
+    written = spark.read.json(out) if job is CJ.quality_report else spark.read.parquet(out)
+    assert written.count() == returned.count() > 0 and sorted(written.columns) == sorted(returned.columns)
+
+
+def test_outputs_of_different_inputs_stay_apart(spark, sf0001, odd_dir):
+    first = A.genre_summary(spark, sf0001)
+    before = sorted(map(repr, first.collect()))
+    A.genre_summary(spark, odd_dir)
+    assert sorted(map(repr, first.collect())) == before
+
+
+def test_leaderboard_pages_cover_the_board(spark, sf0001):
+    pages = [A.leaderboard_page(spark, sf0001, "artists", True, k).collect() for k in (0, 1, 2)]
+    assert [r["position"] for p in pages for r in sorted(p)] == list(range(1, 26)) and not pages[2]
+    names = [r["artists"] for p in pages for r in sorted(p)]
+    assert names == sorted(names)

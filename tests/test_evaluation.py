@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,15 @@ def test_model_comparison_columns(spark):
     df = _scored(spark, "m", [0, 1, 1, 0], [0.2, 0.7, 0.4, 0.6])
     r = E.model_comparison(df).first()
     assert r["accuracy"] == 0.5 and r["roc_auc"] == 0.75
+
+
+def test_best_threshold_with_ties_equals_trying_every_score(spark):
+    draw = random.Random(3)
+    rows = [("a", l, 0, s) for l, s in ((1, 0.4), (0, 0.3), (1, 0.2), (0, 0.1))] + [("no hits", 0, 0, 0.5), ("no hits", 0, 0, 0.7)]
+    rows += [("b", int(draw.random() < 0.3), 0, draw.randint(0, 12) / 5 - 0.7) for _ in range(300)]
+    found = {r["model"]: tuple(r) for r in E.best_threshold(spark.createDataFrame(rows, "model string, label int, prediction int, score double")).collect()}
+    assert found["a"] == ("a", 0.2, 3, 2, 2, 2 / 3, 1.0, 0.8) and found["no hits"] == ("no hits", 0.7, 1, 0, 0, 0.0, 0.0, 0.0)
+    own = [(l, s) for m, l, _, s in rows if m == "b"]
+    hits = sum(l for l, _ in own)
+    tried = [(2 * sum(l for l, x in own if x >= s) / (sum(x >= s for _, x in own) + hits), s) for s in {x for _, x in own}]
+    assert (found["b"][7], found["b"][1]) == max(tried)

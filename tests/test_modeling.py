@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tracklens.operators import modeling as M
+from tracklens.plans import modeling_jobs as J
+from tracklens.plans.etl import clean_export_tracks
 
 
 def test_split_quotas_largest_remainder(spark):
@@ -76,3 +80,43 @@ def test_models_on_the_larger_tables(spark):
     assert set(top[:2]) == {"danceability", "energy"}
     imp = MJ.feature_importance(spark, tables).collect()
     assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9 and min(r["importance"] for r in imp) >= 0
+
+
+def test_folds_share_every_class_evenly(spark):
+    rows = spark.createDataFrame([(f"t{i}" if i else None, int(i % 9 == 0)) for i in range(103)], "track_id string, is_hit int")
+    folds = M.stratified_folds(rows, 5)
+    sizes = {(r["is_hit"], r["fold"]): r["count"] for r in folds.groupBy("is_hit", "fold").count().collect()}
+    assert folds.count() == 103 and {f for _, f in sizes} == {1, 2, 3, 4, 5}
+    for label in (0, 1):
+        of_class = [n for (c, _), n in sizes.items() if c == label]
+        assert max(of_class) - min(of_class) <= 1
+    assert sorted(map(repr, folds.collect())) == sorted(map(repr, M.stratified_folds(rows.repartition(7), 5).collect()))
+
+
+def test_cross_validation_covers_the_modelling_set(spark, sf0001):
+    found = J.cross_validation(spark, sf0001, folds=2).collect()
+    n, hits = J.prepare(spark, sf0001).rows.selectExpr("count(*)", "sum(is_hit)").first()
+    assert sorted((r["model"], r["fold"]) for r in found) == [(m, f) for m in ("logistic_regression", "random_forest") for f in (1, 2)]
+    for model in ("logistic_regression", "random_forest"):
+        own = [r for r in found if r["model"] == model]
+        assert sum(r["test_rows"] for r in own) == n and sum(r["test_hits"] for r in own) == hits
+        assert all(r["train_rows"] + r["test_rows"] == n for r in own)
+
+
+def test_saved_model_scores_new_exports_the_same_again(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="scores-")
+    scored = {r["track_id"]: tuple(r) for r in J.score_new_exports(spark, sf0001, out).collect()}
+    tracks = clean_export_tracks(spark, sf0001)
+    assert len(scored) == tracks.dropna(subset=J.FEATURES).count() and all(0 <= r[3] <= 1 and r[4] == (r[3] > 0.5) for r in scored.values())
+    again = {r["track_id"]: tuple(r) for r in J.score_with_saved_model(tracks, f"{out}/model").collect()}
+    assert again == scored
+
+
+def test_a_new_file_in_a_partition_is_a_new_input(spark):
+    folder = tempfile.mkdtemp(prefix="input-")
+    rows = lambda k: spark.range(k).withColumn("day", F.lit(1))
+    rows(3).write.partitionBy("day").parquet(f"{folder}/track_rows.parquet")
+    before = J._input_key(spark, folder)
+    assert J._input_key(spark, folder) == before
+    rows(2).write.mode("append").partitionBy("day").parquet(f"{folder}/track_rows.parquet")
+    assert J._input_key(spark, folder) != before

@@ -54,6 +54,16 @@ def normalize_text(c: str | Column) -> Column:
     return F.regexp_replace(F.lower(col_(c)), _OUTER_WHITESPACE, "")
 
 
+def name_set_key(c: str | Column, separator: str = ";") -> Column:
+    """One key for all spellings of a joined list of names: case, outer white space and order of the names do not matter."""
+    return F.array_join(F.array_sort(F.transform(F.split(col_(c), separator), normalize_text)), separator)
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(c)) / F.lit(86400)).cast("int"))
+
+
 def keyword_tag(c: str | Column, keywords: Sequence[str], hit: str, miss: str) -> Column:
     """`hit` when the text contains any keyword as a substring, else `miss`."""
     c = col_(c)

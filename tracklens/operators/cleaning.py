@@ -81,8 +81,8 @@ def first_listings(raw: DataFrame, order: str | list[str] = "row_id") -> DataFra
     return dedup_keep_first(null_nans(raw), order=order).withColumn("reason", reject_reason())
 
 
-def finish_clean(df: DataFrame) -> DataFrame:
-    """Clip ranges, derive minutes and the hit flag, tidy the genre; the 22 published columns."""
+def finish_clean(df: DataFrame, *lineage: str) -> DataFrame:
+    """Clip ranges, derive minutes and the hit flag, tidy the genre; the 22 published columns, after any `lineage` columns."""
     lo, hi = catalog.POPULARITY_RANGE
     popularity = clip("popularity", lo, hi).cast("int")
     derived = {
@@ -93,7 +93,7 @@ def finish_clean(df: DataFrame) -> DataFrame:
         "is_hit": flag(popularity >= F.lit(catalog.HIT_THRESHOLD)),
         **{c: clip(c, 0.0, 1.0) for c in catalog.UNIT_FEATURES},
     }
-    return df.select(*[derived[c].alias(c) if c in derived else F.col(c)
+    return df.select(*lineage, *[derived[c].alias(c) if c in derived else F.col(c)
                        for c in catalog.CLEAN_COLUMNS])
 
 

@@ -205,3 +205,31 @@ def score_calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
             .select("model", "bin", (F.col("bin") / F.lit(float(bins))).alias("bin_start"),
                     ((F.col("bin") + F.lit(1)) / F.lit(float(bins))).alias("bin_end"),
                     "rows", "mean_score", "hit_rate"))
+
+
+def best_threshold(scored: DataFrame) -> DataFrame:
+    """Per model the score from which on calling rows hits gives the greatest F1, on a tie the highest one.
+
+    Every distinct score is a candidate. Rows above it are counted with
+    bucket totals, so no task sorts a whole model. `called` are the rows from
+    the threshold on, `found` the hits among them, `hits` all hits.
+    """
+    counts = score_counts(scored)
+    ranked = prefix_below(counts, ["model"], "score", _score_bucket(F.col("score")), ["pos", "neg"])
+    totals = counts.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    own = F.element_at(F.col("_totals"), F.struct("model"))
+    points = ranked.select("*", small_lookup(totals, ["model"], ["P", "N"]).alias("_totals")).select(
+        "model", "score", own.getField("P").alias("hits"), (own.getField("P") - F.col("pos_below")).alias("found"),
+        (own.getField("P") + own.getField("N") - F.col("pos_below") - F.col("neg_below")).alias("called"))
+    f1 = 2 * F.col("found") / (F.col("called") + F.col("hits"))
+    best = points.groupBy("model").agg(F.max(F.struct(f1.alias("f1"), "score", "called", "found", "hits")).alias("b"))
+    return best.select("model", F.col("b.score").alias("threshold"), "b.called", "b.found", "b.hits", (F.col("b.found") / F.col("b.called")).alias("precision"),
+                       F.when(F.col("b.hits") > 0, F.col("b.found") / F.col("b.hits")).otherwise(0.0).alias("recall"), "b.f1")
+
+
+def errors_by(scored: DataFrame, group: str) -> DataFrame:
+    """Per model and `group`: scored rows, hits, missed hits, false alarms and mean score; null is a group of its own."""
+    label, prediction = F.col("label"), F.col("prediction")
+    return scored.groupBy("model", group).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(label == 1).alias("hits"), F.count_if((label == 1) & (prediction == 0)).alias("missed_hits"),
+        F.count_if((label == 0) & (prediction == 1)).alias("false_alarms"), F.avg("score").alias("mean_score"))

@@ -18,6 +18,7 @@ from tracklens.operators.summaries import (
 )
 from tracklens.plans.cleaning_jobs import clean_tracks
 from tracklens.plans.sql_text import rounded_mean_sql as rm, with_clean
+from tracklens.sources.tables import default_output, published
 
 CORRELATION_COLUMNS = [*catalog.AUDIO_FEATURES, "popularity", "tempo", "loudness"]
 BOX_FEATURES = ["popularity", "danceability", "energy", "valence", "loudness"]
@@ -42,9 +43,9 @@ def genre_summary_of(clean: DataFrame) -> DataFrame:
     return grouped_summary(clean, "track_genre", means, count_column="track_id")
 
 
-def genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per genre: tracks, mean popularity, danceability and energy, and hit rate (3 decimals)."""
-    return genre_summary_of(clean_tracks(spark, tables_dir))
+def genre_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish per genre: tracks, mean popularity, danceability and energy, and hit rate (3 decimals); returns the table."""
+    return published(genre_summary_of(clean_tracks(spark, tables_dir)), out_dir or default_output(spark, "genre_summary", tables_dir))
 
 
 GENRE_SUMMARY_SQL = with_clean(
@@ -64,9 +65,9 @@ def artist_summary_of(clean: DataFrame) -> DataFrame:
     return _artist_board(clean, 500)
 
 
-def artist_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 500 artists with the most clean tracks and their mean popularity (2 decimals)."""
-    return artist_summary_of(clean_tracks(spark, tables_dir))
+def artist_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the 500 artists with the most clean tracks and their mean popularity (2 decimals); returns the table."""
+    return published(artist_summary_of(clean_tracks(spark, tables_dir)), out_dir or default_output(spark, "artist_summary", tables_dir))
 
 
 def _artist_board_sql(k: int) -> str:
@@ -437,9 +438,10 @@ def leaderboard_page_of(clean: DataFrame, sort_column: str = "avg_popularity", a
         F.col("position").cast("int"), "artists", "total_tracks", "avg_popularity")
 
 
-def leaderboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page 1 (positions 16-25) of the artist leaderboard sorted by mean popularity, descending."""
-    return leaderboard_page_of(clean_tracks(spark, tables_dir))
+def leaderboard_page(spark: SparkSession, tables_dir: str, sort_column: str = "avg_popularity", ascending: bool = False,
+                     page: int = 1) -> DataFrame:
+    """A page of 15 rows (the first is 0) of the artist leaderboard sorted by a column; by default positions 16-25 by mean popularity."""
+    return leaderboard_page_of(clean_tracks(spark, tables_dir), sort_column, ascending, page)
 
 
 LEADERBOARD_PAGE_SQL = with_clean(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklens import catalog
 from tracklens.operators import cleaning as C
 from tracklens.plans.sql_text import CLEAN_CTES, is_nan_sql, normalize_sql, with_clean
-from tracklens.sources.tables import read_track_rows
+from tracklens.sources.tables import default_output, published, read_track_rows, write_json_report
 
 
 def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +75,10 @@ SELECT p.source_file, CAST(p.rows AS BIGINT) AS rows, CAST(coalesce(k.kept, 0) A
 FROM per_file p LEFT JOIN kept k USING (source_file)"""
 
 
-def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row that cleaning removes, with the first rule it fails."""
-    return C.cleaning_rejects(read_track_rows(spark, tables_dir, with_position=True))
+def cleaning_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine every raw row that cleaning removes, with the first rule it fails; returns the quarantine table."""
+    rejects = C.cleaning_rejects(read_track_rows(spark, tables_dir, with_position=True))
+    return published(rejects, out_dir or default_output(spark, "cleaning_rejects", tables_dir))
 
 
 CLEANING_REJECTS_SQL = f"""WITH {CLEAN_CTES},
@@ -93,10 +94,12 @@ SELECT row_id, track_id, CASE WHEN rn > 1 THEN 'duplicate' ELSE reason END AS re
 FROM tagged WHERE rn > 1 OR reason IS NOT NULL"""
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-row data quality report of cleaning the raw catalog."""
+def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one-row data quality report of cleaning the raw catalog, as written in one JSON document."""
     raw = read_track_rows(spark, tables_dir)
-    return C.quality_report(raw, C.cleaning_audit(raw))
+    report, path = C.quality_report(raw, C.cleaning_audit(raw)), out_dir or default_output(spark, "quality_report", tables_dir)
+    write_json_report(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def duplicate_track_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tracklens.plans.analytics import artist_summary_of, genre_summary_of
 from tracklens.session import work_dir
 from tracklens.sources import csv_export as X
 from tracklens.sources.tables import (
-    overwrite_all, overwrite_parquet, read_table, read_track_rows, write_json_report,
+    default_output, overwrite_all, overwrite_parquet, published, read_table, read_track_rows, write_json_report,
 )
 
 REPORT_SCHEMA = T.StructType([
@@ -66,7 +66,7 @@ def etl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     Fails before writing anything when the input table is missing.
     """
     raw = read_track_rows(spark, tables_dir, with_position=True)
-    out = out_dir or work_dir(spark, "outputs", "etl_job")
+    out = out_dir or default_output(spark, "etl_job", tables_dir)
     return publish_catalog(raw, out)
 
 
@@ -79,25 +79,52 @@ def csv_etl_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     files = read_table(spark, tables_dir, "export_files", ["file_id", "exported_at", "body"])
     if files.isEmpty():
         raise ValueError("no export files to load")
-    out = out_dir or work_dir(spark, "outputs", "csv_etl_job")
-    work_dir(spark)
+    return publish_exports(files, out_dir or default_output(spark, "csv_etl_job", tables_dir))
+
+
+def csv_folder_etl(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same ETL from a folder of ordinary CSV files; returns the published tracks.
+
+    File names, then positions in the file, give the order of listings. Fails
+    before writing anything when the folder holds no CSV file.
+    """
+    out = out_dir or default_output(spark, "csv_folder_etl", folder)
+    publish_exports(X.read_csv_folder(spark, folder), out)
+    return spark.read.parquet(os.path.join(out, "tracks"))
+
+
+def publish_exports(files: DataFrame, out: str) -> DataFrame:
+    """Parse export files (file_id, exported_at, body), write `quarantine`, and publish the catalog of the good records."""
+    work_dir(files.sparkSession)
     parsed = X.parse_records(X.split_records(files)).checkpoint(eager=True)
     overwrite_parquet(parsed.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason"),
                       os.path.join(out, "quarantine"))
-    good = parsed.where(F.col("reason").isNull())
-    raw = good.select(*[c for c in X.SCAN_COLUMNS],
-                      F.struct("exported_at", "file_id", "record_no").alias("_order"),
-                      F.struct("file_id", "record_no").alias("_pos"))
-    any_index = parsed.select(F.max(F.col("has_index").cast("int")) == F.lit(1)).scalar()
+    raw = _ordered_records(parsed)
+    # the header tells, also in files without records
+    any_index = files.select(F.bool_or(F.col("body").startswith(","))).scalar()
     body = raw.drop("file_id", "record_no")
     return publish_catalog(body, out, order="_order", index_column_dropped=any_index)
 
 
+def _ordered_records(parsed: DataFrame) -> DataFrame:
+    """The good records with their place among all files (`_order`) and their identity (`_pos`)."""
+    return parsed.where(F.col("reason").isNull()).select(
+        *X.SCAN_COLUMNS, F.struct("exported_at", "file_id", "record_no").alias("_order"), F.struct("file_id", "record_no").alias("_pos"))
+
+
+def clean_export_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracks that `csv_etl_job` publishes, without publishing them."""
+    files = read_table(spark, tables_dir, "export_files", ["file_id", "exported_at", "body"])
+    raw = _ordered_records(X.parse_records(X.split_records(files))).drop("file_id", "record_no", "_pos")
+    return C.finish_clean(C.first_listings(raw, order="_order").where(F.col("reason").isNull()))
+
+
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed track records of the raw CSV export files (missing-value tokens as NULL)."""
     return X.csv_scan(read_table(spark, tables_dir, "export_files", ["file_id", "exported_at", "body"]))
 
 
-def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The malformed records of the CSV export files with the reason each was rejected."""
-    return X.csv_quarantine(read_table(spark, tables_dir, "export_files", ["file_id", "exported_at", "body"]))
+def csv_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine the malformed records of the CSV export files with the reason each was rejected; returns the quarantine table."""
+    rejects = X.csv_quarantine(read_table(spark, tables_dir, "export_files", ["file_id", "exported_at", "body"]))
+    return published(rejects, out_dir or default_output(spark, "csv_quarantine", tables_dir))

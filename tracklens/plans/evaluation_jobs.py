@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklens.operators import evaluation as E
+from tracklens.plans.cleaning_jobs import clean_tracks
+from tracklens.plans.sql_text import with_clean
 from tracklens.sources.tables import read_track_scores
 
 
@@ -149,3 +151,32 @@ SCORE_CALIBRATION_SQL = """SELECT model, CAST(least(floor(score * 10), 9) AS INT
        least(floor(score * 10), 9) / 10.0 AS bin_start, (least(floor(score * 10), 9) + 1) / 10.0 AS bin_end,
        count(*) AS rows, avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS hit_rate
 FROM track_scores GROUP BY model, least(floor(score * 10), 9)"""
+
+
+def hit_threshold_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score cut-off per model that finds hits best by F1, with its precision and recall."""
+    return E.best_threshold(read_track_scores(spark, tables_dir))
+
+
+HIT_THRESHOLD_CHOICE_SQL = """WITH s AS (
+  SELECT model, score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos FROM track_scores GROUP BY ALL
+), c AS (
+  SELECT model, score, CAST(sum(n) OVER above AS BIGINT) AS called, CAST(sum(pos) OVER above AS BIGINT) AS found,
+         CAST(sum(pos) OVER (PARTITION BY model) AS BIGINT) AS hits
+  FROM s WINDOW above AS (PARTITION BY model ORDER BY score DESC)
+)
+SELECT model, score AS threshold, called, found, hits, found / called AS precision,
+       CASE WHEN hits > 0 THEN found / hits ELSE 0.0 END AS recall, 2 * found / (called + hits) AS f1
+FROM c QUALIFY row_number() OVER (PARTITION BY model ORDER BY 2 * found / (called + hits) DESC, score DESC) = 1"""
+
+
+def model_errors_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missed hits and false alarms per model and genre; scored tracks that the clean catalog lacks form the null genre."""
+    genres = clean_tracks(spark, tables_dir).where("track_id is not null").select("track_id", "track_genre")
+    return E.errors_by(read_track_scores(spark, tables_dir).join(genres, "track_id", "left"), "track_genre")
+
+
+MODEL_ERRORS_BY_GENRE_SQL = with_clean("""SELECT s.model, c.track_genre, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS hits,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS missed_hits,
+       count(*) FILTER (WHERE label = 0 AND prediction = 1) AS false_alarms, avg(score) AS mean_score
+FROM track_scores s LEFT JOIN clean c ON s.track_id = c.track_id GROUP BY ALL""")

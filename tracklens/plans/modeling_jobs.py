@@ -3,15 +3,19 @@
 The split is checkpointed to the shared checkpoint folder before any model
 is fitted, so both models, and every report of one run, see the same rows.
 Within one Spark application the split and the fitted models are kept per
-input table (identified by its path, size and modification time), so the
+input table (identified by the names, sizes and times of all its files), so the
 reports that share a model (scores, importances, the evaluation job) fit it
 once.
 """
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import RandomForestClassificationModel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,9 @@ from tracklens.operators import evaluation as E
 from tracklens.operators import modeling as M
 from tracklens.operators.cleaning import model_input_rows
 from tracklens.plans.cleaning_jobs import clean_tracks
+from tracklens.plans.etl import clean_export_tracks
 from tracklens.session import work_dir
+from tracklens.sources.tables import default_output, published, table_path
 
 FEATURES = catalog.MODEL_FEATURES
 LABEL = catalog.LABEL
@@ -37,11 +43,11 @@ _FITTED: dict[tuple, dict] = {}
 
 
 def _input_key(spark: SparkSession, tables_dir: str) -> tuple:
-    path = f"{tables_dir.rstrip('/')}/track_rows.parquet"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return (spark.sparkContext.applicationId, str(st.getPath().toString()), st.getLen(), st.getModificationTime())
+    path = table_path(tables_dir, "track_rows")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    # only the listing is read, not the content
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return (spark.sparkContext.applicationId, path, *state)
 
 
 def _memo(spark: SparkSession, tables_dir: str) -> dict:
@@ -72,7 +78,7 @@ def fitted_forest(spark: SparkSession, tables_dir: str):
 def fitted_logistic(spark: SparkSession, tables_dir: str):
     memo = _memo(spark, tables_dir)
     if "logistic" not in memo:
-        memo["logistic"] = _logistic(spark, prepare(spark, tables_dir))
+        memo["logistic"] = _logistic(prepare(spark, tables_dir).train)
     return memo["logistic"]
 
 
@@ -86,10 +92,9 @@ def feature_standardization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.standardization(prepare(spark, tables_dir).train, FEATURES)
 
 
-def _logistic(spark: SparkSession, p: Prepared):
-    stats = M.standardization(p.train, FEATURES)
-    n_train = p.train.count()
-    model = M.fit_logistic(M.apply_standardization(p.train, stats, FEATURES), FEATURES, LABEL, n_train)
+def _logistic(train: DataFrame):
+    stats = M.standardization(train, FEATURES)
+    model = M.fit_logistic(M.apply_standardization(train, stats, FEATURES), FEATURES, LABEL, train.count())
     return model, stats
 
 
@@ -131,15 +136,70 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_importance(spark, tables_dir).where(F.col("rank") <= F.lit(5))
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole modelling job: split, scale, fit both models, score the test rows, report metrics per model."""
+def train_and_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole modelling job: split, scale, fit both models, score the test rows once, report.
+
+    Publishes `feature_importance` of the forest and `metrics` per model, and returns the latter.
+    """
+    out = out_dir or default_output(spark, "train_and_evaluate", tables_dir)
     p = prepare(spark, tables_dir)
-    scores, _ = _both_scores(spark, tables_dir)
+    scores, forest = _both_scores(spark, tables_dir)
+    scores = published(scores, os.path.join(out, "test_scores"))
+    published(M.importances(forest, FEATURES, spark), os.path.join(out, "feature_importance"))
     sizes = p.rows.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                        F.count_if(F.col("split") == "test").alias("test_rows"),
                        F.count_if((F.col("split") == "test") & (F.col(LABEL) == 1)).alias("test_hits"))
     metrics = E.model_comparison(scores)
     size = sizes.select(F.struct("train_rows", "test_rows", "test_hits")).scalar()
-    return metrics.select("*", size.alias("_size")).select(
+    report = metrics.select("*", size.alias("_size")).select(
         "model", F.col("_size.train_rows").alias("train_rows"), F.col("_size.test_rows").alias("test_rows"),
         F.col("_size.test_hits").alias("test_hits"), "accuracy", "roc_auc", "precision", "recall", "f1")
+    return published(report, os.path.join(out, "metrics"))
+
+
+def _fold_scores(rows: DataFrame, fold: int) -> DataFrame:
+    """Both models fitted without the rows of `fold`, applied to them."""
+    train, test = rows.where(F.col("fold") != fold).drop("fold"), rows.where(F.col("fold") == fold).drop("fold")
+    model, stats = _logistic(train)
+    regression = M.score(model, M.apply_standardization(test, stats, FEATURES), FEATURES, LABEL, "logistic_regression")
+    forest = M.score(M.fit_forest(train, FEATURES, LABEL), test, FEATURES, LABEL, "random_forest")
+    return regression.unionByName(forest).withColumn("fold", F.lit(fold))
+
+
+def cross_validation(spark: SparkSession, tables_dir: str, folds: int = 5, side_by_side: int = 2) -> DataFrame:
+    """Accuracy and AUC of both models on each of `folds` parts of the modelling set, fitted on the other parts.
+
+    The fits do not depend on each other; `side_by_side` of them share the cluster at a time.
+    """
+    out = default_output(spark, "cross_validation", tables_dir)
+    rows = published(M.stratified_folds(prepare(spark, tables_dir).rows.drop("split"), folds), os.path.join(out, "folds"))
+    with ThreadPoolExecutor(max_workers=side_by_side) as pool:
+        scored = list(pool.map(lambda k: published(_fold_scores(rows, k), os.path.join(out, f"scores-{k}")), range(1, folds + 1)))
+    every = scored[0]
+    for more in scored[1:]:
+        every = every.unionByName(more)
+    # a fit is known by its model and fold, as the metrics compare by one name
+    fits = every.withColumn("model", F.concat_ws("/", "model", "fold"))
+    metrics = E.accuracy(fits).select("model", F.col("rows").alias("test_rows"), "accuracy").join(
+        E.roc_auc(fits).select("model", F.coalesce("positives", F.lit(0)).alias("test_hits"), "roc_auc"), "model")
+    name = F.split("model", "/")
+    return metrics.select(name[0].alias("model"), name[1].cast("int").alias("fold"), (F.lit(rows.count()) - F.col("test_rows")).alias("train_rows"),
+                          "test_rows", "test_hits", "accuracy", "roc_auc")
+
+
+def save_hit_model(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Fit the forest on the whole modelling set and save it at `path`, replacing an earlier one."""
+    M.fit_forest(prepare(spark, tables_dir).rows.drop("split"), FEATURES, LABEL).write().overwrite().save(path)
+
+
+def score_with_saved_model(tracks: DataFrame, path: str) -> DataFrame:
+    """(track_id, artists, track_name, score, prediction) of the clean tracks that have all features, by the forest saved at `path`."""
+    complete = tracks.dropna(subset=FEATURES)
+    return M.predict(RandomForestClassificationModel.load(path), complete, FEATURES, "track_id", "artists", "track_name")
+
+
+def score_new_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the forest on the whole catalog, save it under `model`, and publish the scores of the CSV exports' tracks under `scores`."""
+    out = out_dir or default_output(spark, "score_new_exports", tables_dir)
+    save_hit_model(spark, tables_dir, os.path.join(out, "model"))
+    return published(score_with_saved_model(clean_export_tracks(spark, tables_dir), os.path.join(out, "model")), os.path.join(out, "scores"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracklens.plans import analytics as A
 from tracklens.plans.cleaning_jobs import clean_tracks
 from tracklens.session import work_dir
-from tracklens.sources.tables import overwrite_all
+from tracklens.sources.tables import default_output, overwrite_all
 
 # The six analytic questions (Q1-Q6), with the tables each publishes.
 ANALYTICS_QUESTIONS: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
@@ -70,11 +70,11 @@ def _publish_all(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def analytics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the six analytic questions over one clean catalog; returns (question, table_name, rows, path)."""
-    out = out_dir or work_dir(spark, "outputs", "analytics_report")
+    out = out_dir or default_output(spark, "analytics_report", tables_dir)
     return _publish_all(spark, tables_dir, out, ANALYTICS_QUESTIONS, "question")
 
 
 def dashboard_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every table behind the dashboard tabs; returns (tab, table_name, rows, path)."""
-    out = out_dir or work_dir(spark, "outputs", "dashboard_tables")
+    out = out_dir or default_output(spark, "dashboard_tables", tables_dir)
     return _publish_all(spark, tables_dir, out, DASHBOARD_TABLES, "tab")

@@ -10,7 +10,7 @@ All of it is built-in SQL functions; no Python runs per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,21 @@ _DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 SCAN_COLUMNS = ["file_id", "record_no", "row_id", *catalog.RAW_DATA_COLUMNS]
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.csv` files of a folder as export files (file_id, exported_at, body); fails if there are none.
+
+    The file name is the id, so files come in the order of their names. A file
+    is read as one value, which Spark limits to 2 GB; large exports must be
+    split into several files. A byte order mark is not part of the text.
+    """
+    files = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]").text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_id"), F.lit(None).cast("timestamp").alias("exported_at"),
+        F.regexp_replace("value", "^\\x{FEFF}", "").alias("body"))
+    if files.isEmpty():
+        raise ValueError(f"no CSV files in {folder}")
+    return files
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record: file columns, `has_index`, `record_no` (0-based after the header), `record`."""
     body = F.col("body")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens import catalog
+from tracklens.session import work_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,6 +65,17 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Publish `df` at `path`, replacing what was there, and return the written table."""
+    overwrite_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def default_output(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job writes when it is given no folder: one place per job and source, so that sources do not replace each other."""
+    return work_dir(spark, "outputs", job, hashlib.md5(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def write_json_report(report: DataFrame, path: str) -> None:
     """Write a one-row report as one JSON document (a single JSON-lines file)."""
     report.coalesce(1).write.mode("overwrite").json(path)
