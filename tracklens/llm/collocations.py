@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.llm.hash_filter import hash_bitmap, maybe_held
 from tracklens.llm.text_arrays import CHUNK_BYTES, LOWER, RollingHash, column, mixed, pieces, words
 from tracklens.sources.scratch import Scratch
 
@@ -24,13 +25,13 @@ LEAST_COUNT = 30
 CONTAINED_PERCENT = 80
 UNDETERMINED = "und"
 
+# Texts are looked at in stretches of about so many bytes, and phrases handed on in tables of about so many rows.
+STRETCH_BYTES, STRETCH_ROWS = 1 << 20, 500
+PHRASE_ROWS = 1 << 17
+
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b"\x20\x09"))
 
-# Frequent hashes are known by a bitmap of fixed size. Full bitmaps let more through to the exact count, never less.
-FILTER_BITS = 1 << 27
-BLOCK_BITS = 1 << 15  # bits of one `bitmap_construct_agg`
-
 
 class Phrases:
     """The word runs of a few texts: where they stand in `text`, whose words are one space apart, and their hashes."""
@@ -66,40 +67,32 @@ def _languages(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]
     return langs.cast(pa.string()), codes, seeds[codes]
 
 
-def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64(FILTER_BITS - 1)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def _stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Short runs of rows, as looking at texts copies them."""
+    return (batch.slice(at, STRETCH_ROWS) for at in range(0, len(batch), STRETCH_ROWS))
 
 
 def _hash_counts(sizes: tuple[int, ...], bits):
     """How often each run's hash occurs; runs of three words and more only where every pair of words is frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _stretches(whole)):
             *_, seeds = _languages(batch)
-            held = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-            for row, end, data, bounds in pieces(column(batch, "text")):
+            for row, end, data, bounds in pieces(column(batch, "text"), STRETCH_BYTES):
                 found, seen = Phrases(data, bounds, seeds[row:end]), []
                 for size in sizes:
                     first = found.runs(size)
                     for pair in range(size - 1 if size > 2 else 0):
-                        first = first[_known(bits.value, found.hashes(first + pair, 2))]
+                        first = first[maybe_held(bits.value, found.hashes(first + pair, 2))]
                     seen.append(found.hashes(first, size))
-                held.append(np.unique(np.concatenate(seen), return_counts=True))
-            hashes, at = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n for _, n in held]), len(hashes)).astype(np.int64)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+                hashes, n = np.unique(np.concatenate(seen), return_counts=True)
+                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
     return run
 
 
 def _frequent(docs: DataFrame, sizes: tuple[int, ...], bits, least: int) -> np.ndarray:
     """Bitmap of the hashes that occur at least `least` times."""
     counts = docs.mapInArrow(_hash_counts(sizes, bits), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    blocks = counts.groupBy(F.floor(slot / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(slot % BLOCK_BITS).alias("bits")).collect()
-    bitmap = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for r in blocks:
-        bitmap[r["block"]] = np.frombuffer(r["bits"], np.uint8)
-    return bitmap.reshape(-1)
+    return hash_bitmap(counts, "hash")
 
 
 def _same(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -114,41 +107,54 @@ def _same(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) ->
     return same
 
 
+def _summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+    """One row per language and phrase, with the first of its occurrences."""
+    whole = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate(
+        [("n", "sum"), ("doc_id", "first"), ("start", "first")]).rename_columns(["lang", "phrase", "n", "doc_id", "start"])
+    return whole.set_column(1, "phrase", whole["phrase"].cast(pa.string())).combine_chunks().to_batches()
+
+
+def _phrases(batch: pa.RecordBatch, most: int, bitmap: np.ndarray) -> Iterator[pa.Table]:
+    """Text, count and one occurrence of each run whose hash is in the bitmap; without a phrase, the words of each text."""
+    ids, (langs, codes, seeds) = column(batch, "doc_id").cast(pa.int64()), _languages(batch)
+
+    def table(row, phrase, n, start):
+        return pa.table({"lang": langs.take(pa.array(row)), "phrase": phrase, "n": n, "doc_id": ids.take(pa.array(row)), "start": start})
+
+    for row, end, data, bounds in pieces(column(batch, "text"), STRETCH_BYTES):
+        found = Phrases(data, bounds, seeds[row:end])
+        yield table(np.arange(row, end), pa.nulls(end - row, pa.binary()), np.bincount(found.row, minlength=end - row), np.zeros(end - row, np.int64))
+        for size in range(1, most + 1):
+            first = found.runs(size)
+            hashes = found.hashes(first, size)
+            frequent = maybe_held(bitmap, hashes)
+            first, hashes = first[frequent], hashes[frequent]
+            while len(first):
+                _, one, of = np.unique(hashes, return_index=True, return_inverse=True)
+                begin, length = found.begin[first], found.end[first + size - 1] - found.begin[first]
+                # Runs that share a hash but not the text wait for the next turn.
+                same = (length == length[one[of]]) & (codes[row + found.row[first]] == codes[row + found.row[first[one[of]]]])
+                same[same] = _same(found.text, begin[same], begin[one[of[same]]], length[same])
+                ends = np.append(0, np.cumsum(length[one])).astype(np.int32)
+                chars = np.arange(ends[-1]) + np.repeat(begin[one] - ends[:-1], length[one])
+                phrase = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(found.text[chars])])
+                at = first[one]
+                yield table(row + found.row[at], phrase, np.bincount(of[same], minlength=len(one)), found.start[at] - bounds[found.row[at]])
+                first, hashes = first[~same], hashes[~same]
+
+
 def _counted_phrases(most: int, bits):
-    """Text, count and one occurrence of each run whose hash is frequent, and each language's number of words."""
+    """`_phrases`, summed up over many texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, (langs, codes, seeds) = column(batch, "doc_id").cast(pa.int64()), _languages(batch)
-            parts = []
-
-            def add(row, phrase, n, start):
-                parts.append(pa.table({"lang": langs.take(pa.array(row)), "phrase": phrase, "n": n, "doc_id": ids.take(pa.array(row)), "start": start}))
-
-            for row, end, data, bounds in pieces(column(batch, "text")):
-                found = Phrases(data, bounds, seeds[row:end])
-                n = np.bincount(found.row, minlength=end - row)
-                add(np.arange(row, end), pa.nulls(end - row, pa.binary()), n, np.zeros(end - row, np.int64))
-                for size in range(1, most + 1):
-                    first = found.runs(size)
-                    hashes = found.hashes(first, size)
-                    frequent = _known(bits.value, hashes)
-                    first, hashes = first[frequent], hashes[frequent]
-                    while len(first):
-                        _, one, of = np.unique(hashes, return_index=True, return_inverse=True)
-                        begin, length = found.begin[first], found.end[first + size - 1] - found.begin[first]
-                        # Runs that share a hash but not the text wait for the next turn.
-                        same = (length == length[one[of]]) & (codes[row + found.row[first]] == codes[row + found.row[first[one[of]]]])
-                        same[same] = _same(found.text, begin[same], begin[one[of[same]]], length[same])
-                        ends = np.append(0, np.cumsum(length[one])).astype(np.int32)
-                        chars = np.arange(ends[-1]) + np.repeat(begin[one] - ends[:-1], length[one])
-                        phrase = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(found.text[chars])])
-                        at = first[one]
-                        add(row + found.row[at], phrase, np.bincount(of[same], minlength=len(one)), found.start[at] - bounds[found.row[at]])
-                        first, hashes = first[~same], hashes[~same]
-            if parts:
-                whole = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate(
-                    [("n", "sum"), ("doc_id", "first"), ("start", "first")]).rename_columns(["lang", "phrase", "n", "doc_id", "start"])
-                yield from whole.set_column(1, "phrase", whole["phrase"].cast(pa.string())).combine_chunks().to_batches()
+        parts, rows = [], 0
+        for found in (table for batch in batches for part in _stretches(batch) for table in _phrases(part, most, bits.value)):
+            parts.append(found)
+            rows += len(found)
+            if rows > PHRASE_ROWS:
+                yield from _summed(parts)
+                parts, rows = [], 0
+        if parts:
+            yield from _summed(parts)
     return run
 
 
