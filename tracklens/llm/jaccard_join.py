@@ -247,12 +247,13 @@ def _join_large_tiles(large: DataFrame, labels: DataFrame, sets: DataFrame, arra
     """The components `labels` (node, component), joined by the links found in the large tiles.
 
     Every two blocks of a tile meet in a task of their own, unless the tile
-    holds one component. The second time no pair is left out.
+    holds one component. The last time no pair is left out.
     """
     tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # At first each text takes part in its largest tile only.
     main = large.groupBy("set_id", "n").agg(F.max(F.struct("size", "shingle")).alias("tile")).select("tile.shingle", "set_id", "n")
-    for turn, tiles in (("one", main), ("all", large.select("shingle", "set_id", "n"))):
+    whole = large.select("shingle", "set_id", "n")
+    for turn, tiles, first_only in (("main", main, True), ("one", whole, True), ("all", whole, False)):
         at = tiles.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         apart = at.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                           F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks")).where("lo < hi").select("shingle", "blocks")
@@ -260,6 +261,6 @@ def _join_large_tiles(large: DataFrame, labels: DataFrame, sets: DataFrame, arra
         rows = rows.join(sets.select("set_id", *_BITS), "set_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         # The work grows with the square of a block's rows, so small partitions are not to be joined.
         rows = rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).repartition(tasks, "shingle", "i", "j")
-        pairs = rows.groupBy("shingle", "i", "j").applyInArrow(_compared(percent, turn == "one"), "a long, b long").distinct()
+        pairs = rows.groupBy("shingle", "i", "j").applyInArrow(_compared(percent, first_only), "a long, b long").distinct()
         labels = join_components(labels, scratch.save(_links(pairs, arrays, percent), f"links-{turn}"), scratch, f"tiles-{turn}")
     return labels
