@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklens.sources.scratch import shuffle_files_removed
+
 FILTER_BITS = 1 << 27
 BLOCK_BITS = 1 << 15  # bits of one `bitmap_construct_agg`
 
@@ -17,7 +19,9 @@ BLOCK_BITS = 1 << 15  # bits of one `bitmap_construct_agg`
 def hash_bitmap(hashes: DataFrame, column: str) -> np.ndarray:
     """The bitmap of a column of 64-bit hashes, put together from blocks that Spark has filled."""
     slot = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1))
-    blocks = hashes.groupBy(F.floor(slot / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(slot % BLOCK_BITS).alias("bits")).collect()
+    blocks = hashes.groupBy(F.floor(slot / BLOCK_BITS).alias("block")).agg(F.bitmap_construct_agg(slot % BLOCK_BITS).alias("bits"))
+    with shuffle_files_removed(hashes.sparkSession):
+        blocks = blocks.collect()
     bitmap = np.zeros((FILTER_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
     for r in blocks:
         bitmap[r["block"]] = np.frombuffer(r["bits"], np.uint8)
