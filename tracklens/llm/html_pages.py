@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cache
 from html import unescape
 
 MARK = "data-main"
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A comment, or a tag with its values in quotes. What is left open ends with the page, so each match goes on where the last one ended.
+_TAG = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -78,8 +81,8 @@ class Page:
 @cache
 def _closing(name: str) -> re.Pattern:
     """The closing tag of an unseen element as group 1; in markup, comments and scripts are matched as a whole, without the group."""
-    whole = r"<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?</(?:script|style)\s*>|" if name in _MARKUP else ""
-    return re.compile(rf"{whole}(</{name}(?=[\s/>])[^>]*>)", re.S | re.I)
+    whole = r"<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)|" if name in _MARKUP else ""
+    return re.compile(rf"{whole}(</{name}(?=[\s/>])[^>]*+(?:>|\Z))", re.S | re.I)
 
 
 def _after(html: str, name: str, at: int) -> int:
@@ -87,12 +90,46 @@ def _after(html: str, name: str, at: int) -> int:
     return next((m.end() for m in _closing(name).finditer(html, at) if m[1]), len(html))
 
 
+class _Open:
+    """The open blocks, innermost last, and where those of each name stand among them."""
+
+    def __init__(self):
+        self.blocks, self.places = [(0, "html")], defaultdict(list)
+
+    def inner(self) -> int:
+        return self.blocks[-1][0]
+
+    def add(self, block: int, name: str) -> None:
+        self.places[name].append(len(self.blocks))
+        self.blocks.append((block, name))
+
+    def close(self, place: int) -> None:
+        """Close the block at `place` and all in it."""
+        while len(self.blocks) > place:
+            self.places[self.blocks.pop()[1]].pop()
+
+    def last(self, names: Iterable[str]) -> int:
+        """Place of the innermost open block with one of the names; 0 if there is none."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=0)
+
+    def make_room(self, name: str) -> None:
+        """Close the blocks that end where one with this name begins."""
+        while name in SIBLINGS and (place := self.last(SIBLINGS[name])) > self.last(_SCOPES):
+            self.close(place)
+        if self.blocks[-1][1] in CLOSED_BY_BLOCK:
+            self.close(len(self.blocks) - 1)
+
+
 def parse(html: str) -> Page:
-    """The page's blocks and text. Unclosed and wrongly nested elements are closed as browsers do; unseen elements are skipped."""
-    page, stack, links, at = Page(), [(0, "html")], 0, 0
+    """The page's blocks and text, in time that grows with the page's length, however broken it is.
+
+    Unclosed and wrongly nested elements are closed as browsers do, a tag
+    without end reaches to the end of the page, and unseen elements are skipped.
+    """
+    page, opened, links, at = Page(), _Open(), 0, 0
     while tag := _TAG.search(html, at):
         if tag.start() > at:
-            page.texts.append((stack[-1][0], unescape(html[at: tag.start()]), links > 0))
+            page.texts.append((opened.inner(), unescape(html[at: tag.start()]), links > 0))
         at = tag.end()
         if not tag[2]:
             continue
@@ -102,30 +139,25 @@ def parse(html: str) -> Page:
         elif name == "a":
             links = 0 if closes else 1
         elif name in VOID:
-            page.texts.append((stack[-1][0], " ", False))
+            page.texts.append((opened.inner(), " ", False))
         elif name in INLINE:
             continue
         elif closes:
-            if any(t == name for _, t in stack[1:]):
-                while stack.pop()[1] != name:
-                    pass
-            page.texts.append((stack[-1][0], " ", False))
+            if place := opened.last((name,)):
+                opened.close(place)
+            page.texts.append((opened.inner(), " ", False))
         elif name in ("html", "head"):
             continue
         else:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][1] in CLOSED_BY_BLOCK or stack[k][1] in SIBLINGS.get(name, ()):
-                    del stack[k:]
-                elif stack[k][1] in _SCOPES or name not in SIBLINGS:
-                    break
+            opened.make_room(name)
             marks = _NAMES.findall(tag[3]) if tag[3] else ()
-            page.parent.append(stack[-1][0])
+            page.parent.append(opened.inner())
             page.tags.append(name)
             page.names.append(" ".join("".join(m) for m in marks) + (" " + MARK + tag[3].split(MARK + '="')[1][0] if MARK in tag[3] else ""))
-            stack.append((len(page.parent) - 1, name))
-            page.texts.append((stack[-1][0], " ", False))
+            opened.add(len(page.parent) - 1, name)
+            page.texts.append((opened.inner(), " ", False))
     if at < len(html):
-        page.texts.append((stack[-1][0], unescape(html[at:]), links > 0))
+        page.texts.append((opened.inner(), unescape(html[at:]), links > 0))
     return page
 
 
@@ -146,14 +178,16 @@ def labelled_page(seed: int) -> str:
         name = name or ("" if tag not in ("div", "section") else r.choice(names.split()))
         return f'<{tag}{f" {r.choice(("class", "id"))}=\"{name}\"" if name else ""} {MARK}="{mark}">{inside}</{tag}>'
 
-    menu = lambda: box("nav nav div", "menu nav navbar breadcrumb", links())
+    menu = lambda: box("nav nav div", "menu nav navbar breadcrumb", links() if r.random() < .6 else some(r.randint(1, 6), link))
     ad = lambda: box("div aside div", "ad ads advert sponsored banner promo", words(3, 30) if r.random() < .6 else text())
     notice = lambda: box("div section", "notice cookie-consent newsletter popup alert", f"<p>{words(5, 40)}</p><button>{words(1, 2)}</button>")
     side = lambda: box("aside div aside", "sidebar related widget trending", f"<h3>{words(1, 3)}</h3>" + (links() if r.random() < .6 else some(2, text)))
-    form = lambda: box("form", "search login signup", f"<label>{words(1, 3)}</label><input name=q><button>{words(1, 1)}</button>")
-    comments = lambda: box("section div ol", "comments commentlist discussion", f"<h3>{words(1, 3)}</h3>" + some(r.randint(1, 6), lambda: f"<div><p>{words(3, 60)}</p></div>"))
+    form = lambda: box("form", "search login signup", f"<label>{words(1, 3)}</label><input name=q><button>{words(1, 1)}</button>" if r.random() < .6 else f"{words(1, 12)}<input>")
+    button = lambda: f'<button {MARK}="0">{words(1, 3)}</button>'
+    comments = lambda: box("section div ol", "comments commentlist discussion", (f"<h3>{words(1, 3)}</h3>" if r.random() < .6 else "") + (
+        some(r.randint(1, 6), lambda: f"<div><p>{words(3, 60)}</p></div>") if r.random() < .6 else some(r.randint(1, 4), lambda: f"<p>{words(3, 60)}</p>")))
     head = lambda: box("header header div", "header masthead top", f"<p>{words(1, 6)}</p>" + (menu() if r.random() < .7 else ""))
-    foot = lambda: box("footer footer div", "footer copyright legal", f"&copy; {words(2, 25)}" + (links() if r.random() < .4 else ""))
+    foot = lambda: box("footer footer div", "footer copyright legal", (f"&copy; {words(2, 25)}" if r.random() < .6 else f"<p>{words(2, 25)}</p>") + (links() if r.random() < .4 else ""))
 
     def body() -> str:
         kinds = [text] * 8 + [lambda: f"<h2>{words(1, 8)}</h2>", lambda: f"<ul>{some(3, lambda: f'<li>{words(1, 25)}</li>')}</ul>",
@@ -163,8 +197,10 @@ def labelled_page(seed: int) -> str:
         inner = some(r.choice((20, 80)), brief[0]) if r.random() < .12 else some(r.randint(1, 10), lambda: r.choice(kinds + brief)())
         title = f"<h1>{words(2, 12)}</h1>"
         title = f"<header>{title}</header>" if r.random() < .25 else title
-        extra = "".join(f() for f, p in ((ad, .15), (notice, .1), (form, .08), (side, .1)) if r.random() < p)
-        return title + inner + extra + (text() if extra else "") + (comments() if r.random() < .2 else "")
+        extra = lambda: "".join(f() for f, p in ((ad, .15), (notice, .1), (form, .12), (side, .12), (menu, .12), (button, .1)) if r.random() < p)
+        middle = extra()
+        return (title + (extra() if r.random() < .3 else "") + inner + middle + (text() if middle else "")
+                + (comments() if r.random() < .25 else "") + (foot() if r.random() < .2 else ""))
 
     if r.random() < .08:  # a plain page: nothing around the text
         return f'<html><body {MARK}="1">{body()}</body></html>' if r.random() < .5 else "".join(

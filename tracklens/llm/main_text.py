@@ -44,7 +44,7 @@ class Forest:
         depth = np.zeros(len(rows), np.int64)
         for k, p in enumerate(self.parent.tolist()):
             depth[k] = depth[p] + 1 if p >= 0 else 0
-        self.levels = [np.flatnonzero(depth == d) for d in range(int(depth.max()) + 1)]
+        self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
 
     def marginals(self, weights: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each state of each block, and how often each pair of parent and child states is expected."""
@@ -64,7 +64,7 @@ class Forest:
         return whole / whole.sum(1, keepdims=True), pairs
 
 
-def _labels(page: Page) -> list[int]:
+def block_labels(page: Page) -> list[int]:
     """States of a labelled page's blocks: a mark holds for all below it; blocks above marks are frames."""
     states = []
     for name, parent in zip(page.names, page.parent):
@@ -95,7 +95,7 @@ class MainTextModel:
 def fit_main_text(labelled: Iterable[str], rounds: int = 150) -> MainTextModel:
     """Learn from pages whose blocks carry labels (see `labelled_page`)."""
     pages = [parse(p) for p in labelled]
-    forest, states = Forest(pages), np.array([s for p in pages for s in _labels(p)])
+    forest, states = Forest(pages), np.array([s for p in pages for s in block_labels(p)])
     seen = np.zeros((N_FEATURES, 3))
     np.add.at(seen, (forest.feature, states[forest.owner]), 1)
     child = np.flatnonzero(forest.parent >= 0)
