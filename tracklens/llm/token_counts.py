@@ -10,11 +10,11 @@ rule "first" the one in which it begins.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.llm.text_arrays import byte_view, column
@@ -23,13 +23,6 @@ from tracklens.llm.tokenizing import TextEncoder
 RULES = ("most", "first")
 
 
-def line_sections(text: Column) -> Column:
-    """Where each line begins, in characters; a line ends with its line end. Empty and null text: one section."""
-    sizes = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.length(x) + 1)
-    starts = F.aggregate(sizes, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x)))
-    return F.slice(starts, 1, F.size(sizes))
-
-
 def _token_bytes(encoder: TextEncoder) -> np.ndarray:
     """Bytes that each id stands for. Byte-level tokens spell a byte as one character; special ones stand as they are."""
     sizes = np.zeros(encoder.size, np.int64)
@@ -53,15 +46,28 @@ def _charge(starts: np.ndarray, size: np.ndarray, borders: np.ndarray, rule: str
     return first
 
 
-def section_token_counts(docs: DataFrame, tokenizer: str, rule: str = "most") -> DataFrame:
-    """(doc_id, section, start, n_tokens) for each section of each row of `docs` (doc_id, text, sections).
+def _given_sections(batch: pa.RecordBatch, row: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of sections of each text, and where they all begin: in characters of their text and in bytes of all texts."""
+    own = [s.values.to_numpy() if s.is_valid and len(s.values) else np.zeros(1, np.int64) for s in column(batch, "sections").slice(row, len(bounds) - 1)]
+    many = np.array([len(s) for s in own])
+    # Characters begin at bytes that do not continue one.
+    character = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    before = np.searchsorted(character, bounds)
+    borders = character[np.minimum(np.concatenate(own) + np.repeat(before[:-1], many), np.repeat(before[1:], many))]
+    borders[np.cumsum(many) - many] = bounds[:-1]
+    return many, np.concatenate(own).astype(np.int64), borders
 
-    sections lists in ascending order where each section begins, in
-    characters; the first begins with the text. The counts of a text add up to
-    its number of tokens. Null text has no tokens; null or empty sections mean
-    one section; several that begin at one place give all its tokens to the last.
-    The tokenizer must be byte-level.
-    """
+
+def _lines(batch: pa.RecordBatch, row: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for the lines of each text; a line ends with its line end."""
+    ends = np.flatnonzero(data == 10)
+    many = np.diff(np.searchsorted(ends, bounds)) + 1
+    borders = np.sort(np.concatenate([bounds[:-1], ends + 1]))
+    before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return many, before[borders] - np.repeat(before[bounds[:-1]], many), borders
+
+
+def _token_counts(docs: DataFrame, tokenizer: str, rule: str, divide: Callable) -> DataFrame:
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
 
@@ -71,24 +77,31 @@ def section_token_counts(docs: DataFrame, tokenizer: str, rule: str = "most") ->
             raise ValueError(f"{os.path.basename(tokenizer)} is not a byte-level tokenizer")
         sizes = _token_bytes(encoder)
         for batch in batches:
-            docs, sections = column(batch, "doc_id"), column(batch, "sections")
+            ids_of_docs = column(batch, "doc_id")
             for row, n, ids in encoder.encode(column(batch, "text")):
-                data, bounds = byte_view(column(batch, "text").slice(row, len(n)))
-                own = [s.values.to_numpy() if s.is_valid and len(s.values) else np.zeros(1, np.int64) for s in sections.slice(row, len(n))]
-                many = np.array([len(s) for s in own])
-                # Characters begin at bytes that do not continue one.
-                character = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-                before = np.searchsorted(character, bounds)
-                place = np.minimum(np.concatenate(own) + np.repeat(before[:-1], many), np.repeat(before[1:], many))
-                borders = character[place]
-                borders[np.cumsum(many) - many] = bounds[:-1]
+                many, starts, borders = divide(batch, row, *byte_view(column(batch, "text").slice(row, len(n))))
                 size = sizes[ids]
-                total = np.append(0, np.cumsum(size))
-                charged = _charge(total[:-1], size, borders, rule)
+                charged = _charge(np.append(0, np.cumsum(size))[:-1], size, borders, rule)
                 counts = np.bincount(charged, minlength=len(borders))
-                yield pa.record_batch([docs.take(pa.array(row + np.repeat(np.arange(len(n)), many))),
-                                       pa.array((np.arange(len(borders)) - np.repeat(np.cumsum(many) - many, many)).astype(np.int32)),
-                                       pa.array(np.concatenate(own).astype(np.int64)), pa.array(counts)], ["doc_id", "section", "start", "n_tokens"])
+                section = np.arange(len(borders)) - np.repeat(np.cumsum(many) - many, many)
+                owners = ids_of_docs.take(pa.array(row + np.repeat(np.arange(len(n)), many)))
+                yield pa.record_batch([owners, pa.array(section.astype(np.int32)), pa.array(starts), pa.array(counts)],
+                                      ["doc_id", "section", "start", "n_tokens"])
+    return docs.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, section int, start long, n_tokens long")
+
+
+def section_token_counts(docs: DataFrame, tokenizer: str, rule: str = "most") -> DataFrame:
+    """(doc_id, section, start, n_tokens) for each section of each row of `docs` (doc_id, text, sections).
+
+    sections lists in ascending order where each section begins, in
+    characters; the first begins with the text. The counts of a text add up to
+    its number of tokens. Null text has no tokens; null or empty sections mean
+    one section; several that begin at one place give all its tokens to the last.
+    The tokenizer must be byte-level.
+    """
+    return _token_counts(docs.select("doc_id", "text", F.col("sections").cast("array<long>").alias("sections")), tokenizer, rule, _given_sections)
+
 
-    given = docs.select("doc_id", "text", F.col("sections").cast("array<long>").alias("sections"))
-    return given.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, section int, start long, n_tokens long")
+def line_token_counts(docs: DataFrame, tokenizer: str, rule: str = "most") -> DataFrame:
+    """The same for each line of each row of `docs` (doc_id, text). Empty and null texts are one line without tokens."""
+    return _token_counts(docs.select("doc_id", "text"), tokenizer, rule, _lines)
