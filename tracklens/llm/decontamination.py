@@ -56,7 +56,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, scratch: Scratch, window:
     n_hit counts the document's words inside any occurrence of an item's
     window; item_ids are the items with an occurring window. Null and empty
     texts have no words and no hits; repeated rows are each judged alone, and
-    repeated items count once. An item without id marks words but is not named.
+    repeated items count once. A row without id is judged like any other. An
+    item without id marks words but is not named.
     """
     windows = scratch.save(_windows(items, window), "windows")
     widths = sorted(r[0] for r in windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect()) or [SHINGLE_WORDS]
@@ -65,15 +66,23 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, scratch: Scratch, window:
     parts = scratch.save(_all(parts), "window-shingles")
     wanted = parts.select("shingle", "width").distinct().union(docs.sparkSession.createDataFrame([(_WHOLE, 0)], "shingle string, width int"))
     size = wanted.agg(F.sum(F.length("shingle") * 2 + 64)).first()[0]
-    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted
+    sent = size <= BROADCAST_BYTES
+    # Rows without id are told from one with id 0 by `copy`, which no join loses.
+    id_or_zero = F.coalesce("doc_id", F.lit(0).cast(dict(docs.dtypes)["doc_id"]))
 
     # Each text also has one row for itself, so that one pass gives both its length and what it shares with the items.
-    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), plain_words(F.col("text")).alias("words"))
-    texts = texts.select("doc_id", "copy", _count(F.col("words")).alias("n_words"), "words")
-    runs = [texts.select("doc_id", "copy", "n_words", F.posexplode(
-        F.concat(_shingles(F.col("words"), w), F.array(F.lit(_WHOLE))) if w == widths[0] else _shingles(F.col("words"), w)).alias("at", "shingle"))
+    # Where both sides are exchanged, these rows would all meet under one key, so they stay out of the join.
+    texts = docs.select(id_or_zero.alias("doc_id"), F.xxhash64("text", F.col("doc_id").isNull()).alias("copy"), F.col("doc_id").isNull().alias("nameless"),
+                        plain_words(F.col("text")).alias("words"))
+    texts = texts.select("doc_id", "copy", "nameless", _count(F.col("words")).alias("n_words"), "words")
+    whole = F.array(F.lit(_WHOLE)) if sent else F.array().cast("array<string>")
+    runs = [texts.select("doc_id", "copy", "nameless", "n_words", F.posexplode(
+        F.concat(_shingles(F.col("words"), w), whole) if w == widths[0] else _shingles(F.col("words"), w)).alias("at", "shingle"))
         for w in widths]
-    found = scratch.save(_all(runs).join(wanted, "shingle"), "shared")
+    found = _all(runs).join(F.broadcast(wanted) if sent else wanted, "shingle")
+    if not sent:
+        found = found.unionByName(texts.select("doc_id", "copy", "nameless", "n_words", F.lit(0).alias("at"), F.lit(_WHOLE).alias("shingle"), F.lit(0).alias("width")))
+    found = scratch.save(found, "shared")
     shared = found.where("width > 0").select("doc_id", "copy", "n_words", "at", "shingle").distinct()
 
     known = shared.groupBy("shingle").agg(F.count("*").alias("n"))
@@ -94,10 +103,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, scratch: Scratch, window:
         F.sum(F.greatest(F.col("end") - F.greatest("start", "before"), F.lit(0))).alias("n_hit"))
     named = exact.select("doc_id", "copy", "window_id").distinct().join(windows.select("window_id", F.explode("item_ids").alias("item_id")), "window_id")
     named = named.groupBy("doc_id", "copy").agg(F.collect_set("item_id").alias("item_ids"))
-    marks = hit.join(named, ["doc_id", "copy"], "left").select(F.col("doc_id").alias("id"), F.col("copy").alias("of"), "n_hit", "item_ids")
-    every = found.where("width = 0").select("doc_id", "copy", "n_words")
-    return every.join(marks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")), "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"))
+    marks = hit.join(named, ["doc_id", "copy"], "left")
+    every = found.where("width = 0").select("doc_id", "copy", "nameless", "n_words")
+    return every.join(marks, ["doc_id", "copy"], "left").select(
+        F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"))
 
 
 def _all(frames: list[DataFrame]) -> DataFrame:
