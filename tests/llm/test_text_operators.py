@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -14,17 +15,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracklens.llm import jaccard_join, nearest
+from tracklens.llm import decontamination, jaccard_join, nearest, web_archive
 from tracklens.llm.components import components, join_components
 from tracklens.llm.decontamination import benchmark_hits
-from tracklens.llm.html_pages import labelled_page
+from tracklens.llm.html_pages import labelled_page, parse
 from tracklens.llm.jaccard_join import near_duplicate_groups
 from tracklens.llm.language import fit_language_model, identify_languages
-from tracklens.llm.main_text import default_model, extract_main_text
+from tracklens.llm.main_text import MAIN, block_labels, default_model, extract_main_text
 from tracklens.llm.mixing import mix_sources
 from tracklens.llm.nearest import nearest_neighbours
 from tracklens.llm.repeated_passages import remove_repeated_passages
-from tracklens.llm.token_counts import line_sections, section_token_counts
+from tracklens.llm.token_counts import line_token_counts, section_token_counts
 from tracklens.llm.token_files import Code, code_lengths, read_token_ids, write_token_files
 from tracklens.llm.tokenizing import TextEncoder
 from tracklens.llm.web_archive import read_archives, salvage, write_archives
@@ -133,6 +134,16 @@ def test_benchmark_hits_equal_window_search(spark, docs, scratch):
     assert {r[0]: (r[1], r[2], sorted(r[3])) for r in got} == want
 
 
+@pytest.mark.parametrize("sent", [0, 1 << 20])
+def test_benchmark_hits_of_rows_without_or_with_repeated_ids(spark, scratch, monkeypatch, sent):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", sent)
+    rows = [(None, "so two Words here"), (None, None), (None, "two words, two"), (0, "so two Words here"), (0, "none"), (5, "two words"), (5, "two words"), (6, "")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_words long")
+    got = benchmark_hits(docs, spark.createDataFrame([(1, "two words")], "item_id long, text string"), scratch).select("doc_id", "n_words", "n_hit").collect()
+    want = [(None, 4, 2), (None, 0, 0), (None, 3, 2), (0, 4, 2), (0, 1, 0), (5, 2, 2), (5, 2, 2), (6, 0, 0)]
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, scratch):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 40).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3)).alias("source"))
@@ -165,11 +176,35 @@ def test_length_limited_code_decodes_in_stretches():
         assert (code.decode(*code.encode(ids), n) == ids).all()
 
 
-def test_section_counts_add_up(docs):
-    tokenizer = TextEncoder(TOKENIZER).tokenizer
-    got = section_token_counts(docs.withColumn("sections", line_sections(F.col("text"))), TOKENIZER).groupBy("doc_id").agg(F.sum("n_tokens"), F.count("*")).collect()
-    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
-    assert {r[0]: (r[1], r[2]) for r in got} == {k: (len(tokenizer.encode(t, add_special_tokens=False).ids), t.count("\n") + 1) for k, t in texts.items()}
+def _tokens_by_line(text: str, rule: str) -> list[int]:
+    """Each token charged by looking at every one of its bytes. A byte-level token spells a byte as one character."""
+    raw, at = text.encode(), 0
+    line_of = [raw[:k].count(b"\n") for k in range(len(raw))]
+    counts = [0] * (raw.count(b"\n") + 1)
+    for token in TextEncoder(TOKENIZER).tokenizer.encode(text, add_special_tokens=False).tokens:
+        lines = line_of[at: at + len(token)]
+        counts[lines[0] if rule == "first" else max(sorted(set(lines)), key=lines.count)] += 1
+        at += len(token)
+    assert at == len(raw)
+    return counts
+
+
+@pytest.mark.parametrize("rule", ["most", "first"])
+def test_tokens_of_lines_and_sections_equal_byte_by_byte_charging(spark, rule):
+    texts = [None, "", "\n", "a\n\n\n\n  b\n \n\n", "é\n日本\n\n\t語 のテスト\r\n\r\n", "x <|endoftext|>\n\n y", _text(40).replace(" ", "\n"), "\n" * 9, "end"]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string").coalesce(1)
+    starts = lambda t: [0, *(m.end() for m in re.finditer("\n", t))]
+    want = sorted((k, n, *x) for k, t in [*enumerate(texts), (3, texts[3])] for n, x in enumerate(zip(starts(t or ""), _tokens_by_line(t or "", rule))))
+    assert sorted(map(tuple, line_token_counts(docs, TOKENIZER, rule).collect())) == want
+    # The same lines, given as sections. One that begins where the text ends has no tokens, as the last line here.
+    cut = spark.createDataFrame([(k, t, starts(t or "")) for k, t in enumerate(texts)] + [(3, texts[3], starts(texts[3]))], "doc_id long, text string, sections array<int>")
+    assert sorted(map(tuple, section_token_counts(cut, TOKENIZER, rule).collect())) == want
+
+
+def test_tokens_of_a_text_with_a_million_lines(spark):
+    docs = spark.createDataFrame([(1, "a b\n" * 1_000_000)], "doc_id long, text string")
+    assert line_token_counts(docs, TOKENIZER).agg(F.count("*"), F.max("start"), F.min("n_tokens")).first()[:2] == (1_000_001, 4_000_000)
+    assert line_token_counts(docs.limit(0), TOKENIZER).isEmpty()
 
 
 def test_languages_of_held_out_texts(spark, sf0001, docs):
@@ -197,8 +232,37 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "v", "")], "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     assert got == {1: "A & b Some bold text that goes on for a while, as it does. Another part of it follows here.", 2: "", 3: ""}
-    unseen = [labelled_page(k) for k in range(9000, 9050)]
-    assert sum(bool(t) for t in default_model().texts(unseen)) >= 48
+    assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_main_text_equals_the_labels_of_unseen_pages():
+    unseen, right = [labelled_page(k) for k in range(9000, 9200)], 0
+    for html, text in zip(unseen, default_model().texts(unseen)):
+        page = parse(html)
+        labels = block_labels(page)
+        right += text == " ".join("".join(t if labels[b] == MAIN or len(labels) == 1 else " " for b, t, _ in page.texts).split())
+    assert right >= 0.95 * len(unseen)
+
+
+@pytest.mark.parametrize("inside", [
+    "<nav><a href=/a>One</a> <a href=/b>Two</a></nav>", "<form>Mail me <input></form>", "<footer><p>Filed under news of today.</p></footer>",
+    "<aside><p>Another story that you may like to read.</p></aside>", "<button>Share</button>", "<div id=comments><p>Nice, I liked it a lot.</p></div>",
+])
+def test_what_is_no_text_inside_an_article_goes(inside):
+    words = "Some text that goes on for a while, as texts do."
+    page = f"<html><body><nav><a href=/>Home</a></nav><article><h1>Title of it</h1><p>{words}</p>{inside}<p>{words}</p></article><footer>c</footer></body></html>"
+    assert default_model().texts([page]) == [f"Title of it {words} {words}"]
+
+
+@pytest.mark.parametrize("broken", [
+    "<a " * 350_000, '<p title="x ' * 90_000, "<!" * 500_000, "<svg>" + "<script " * 120_000,
+    "<div>" * 50_000 + "</p></span></li>" * 50_000, "<ul>" + "<div>" * 50_000 + "<li></li>" * 50_000,
+])
+def test_broken_pages_are_read_in_one_pass(broken):
+    # Made up for the test: pages of about a megabyte, on which a reader that goes back takes hours.
+    began = time.monotonic()
+    assert default_model().texts([f"<p>A text.</p>{broken}"])[0] in ("", "A text.")
+    assert time.monotonic() - began < 60
 
 
 @pytest.mark.parametrize("before", [
@@ -215,7 +279,7 @@ def test_archives_round_trip_and_salvage(spark, scratch):
     long = "é" * 600
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b", None), (4, "u", "WARC/1.1\r\n\r\n\r\n"), (5, "u", "short"), (6, "u", "short")]
     path = f"{scratch.root}/archives"
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, scratch)
     got = {r["record_id"]: r for r in read_archives(spark, path).collect()}
     assert len(got) == 6 and got["<urn:page:1>"]["refers_to"] == "<urn:page:2>" and got["<urn:page:1>"]["record_type"] == "revisit"
     assert all(bytes(got[f"<urn:page:{i}>"]["payload"]).decode() == (html or "") for i, _, html in rows[1:])
@@ -225,6 +289,24 @@ def test_archives_round_trip_and_salvage(spark, scratch):
     assert [r.get("record_id") for r in found] == ["a", None, "c"] and found[1]["quarantined_bytes"] == len(record("b")) - 6
 
 
+@pytest.mark.parametrize("digests", [0, 100])
+def test_archives_of_odd_pages(spark, scratch, monkeypatch, digests):
+    monkeypatch.setattr(web_archive, "BROADCAST_DIGESTS", digests)
+    monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", {1500: 3, 3000: 2, None: 1})
+    kinds = {"a": "a" * 1000, "b": "b" * 999, "c": "c" * 2000, "d": "d" * 9000}
+    rows = [(1, "a"), (None, "a"), (7, "a"), (7, "a"), (None, "b"), (2, "b"), (None, "c"), (None, "c"), (3, "d"), (4, "d"), (5, "d")]
+    pages = spark.createDataFrame([(k, "u", kinds[x], "clash") for k, x in rows], "page_id long, url string, html string, digest string").coalesce(1)
+    write_archives(pages, f"{scratch.root}/odd", scratch)
+    name = lambda k: f"<urn:page:{'null' if k is None else k}>"
+    response = {"a": 7, "d": 5}
+    want = [(name(k), len(kinds[x]), name(response[x]) if x in response and response[x] != k else None) for k, x in rows]
+    got = read_archives(spark, f"{scratch.root}/odd")
+    assert sorted(map(str, want)) == sorted(str((r["record_id"], r["payload_length"], r["refers_to"])) for r in got.collect())
+    assert got.groupBy("file").agg(F.sum(F.length("payload")).alias("n")).where("n > 9000").isEmpty()
+    write_archives(pages.limit(0), f"{scratch.root}/none", Scratch(spark, "none"))
+    assert read_archives(spark, f"{scratch.root}/none").isEmpty()
+
+
 def test_salvage_of_archives_damaged_at_the_start():
     record = lambda name, body: b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (name, len(body), body)
     noise = np.random.default_rng(6).bytes(200_000)

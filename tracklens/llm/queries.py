@@ -18,7 +18,7 @@ from tracklens.llm.mixing import mix_sources
 from tracklens.llm.nearest import nearest_neighbours
 from tracklens.llm.repeated_passages import remove_repeated_passages
 from tracklens.llm.secrets_scan import KINDS, find_secrets
-from tracklens.llm.token_counts import line_sections, section_token_counts
+from tracklens.llm.token_counts import line_token_counts as count_line_tokens
 from tracklens.llm.token_files import read_token_checksums, write_token_files
 from tracklens.llm.web_archive import read_archives, write_archives
 from tracklens.session import work_dir
@@ -84,8 +84,8 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of all pages, as read back from the archives written for them."""
     path = work_dir(spark, "outputs", f"archives-{uuid.uuid4().hex}")
-    write_archives(_table(spark, tables_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    write_archives(_table(spark, tables_dir, "pages"), path, Scratch(spark, "archives"))
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return read_archives(spark, path).where("record_id is not null").select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
@@ -103,8 +103,7 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each line of each document."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", line_sections(F.col("text")).alias("sections"))
-    return section_token_counts(docs, tokenizer_path())
+    return count_line_tokens(_table(spark, tables_dir, "documents"), tokenizer_path())
 
 
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.text_arrays import column
+from tracklens.sources.scratch import Scratch
 
 LEAST_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 5000
+# Records in a file by the most bytes that one of them may have, so that no file outgrows what one task can read.
+RECORDS_PER_FILE = {64 << 10: 4000, 4 << 20: 64, None: 1}
+# Digests of repeated payloads go to every task up to this many; above, the pages are exchanged by digest.
+BROADCAST_DIGESTS = 500_000
 _END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _MEMBER = b"\x1f\x8b\x08"
@@ -27,27 +31,30 @@ _RECORD = ("file string, offset long, record_id string, record_type string, url
 
 
 def _record_id(page_id: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("null")), F.lit(">"))
 
 
 def _base32(data: bytes) -> str:
     return base64.b32encode(data).decode()
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, scratch: Scratch, date: str = "2026-01-01T00:00:00Z") -> None:
     """Write `pages` (page_id, url, html) as WARC files to `path`.
 
     Of pages with equal payloads of at least 1000 bytes, the one with the
     largest page_id is a response record; the others are revisit records that
     name it and hold no payload of their own. Null html is an empty payload,
     null urls are left out of the header. Rows that repeat a page_id each get
-    a record; they revisit another page's response, never their own.
+    a record; they revisit another page's response, never their own. A page
+    without id is named null, and is no response where a page with an id has its payload.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
-    last = rows.where(f"size >= {LEAST_REVISIT_BYTES}").groupBy("digest").agg(F.max("page_id").alias("first"))
-    rows = rows.join(last, "digest", "left")
-    revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
+    last = rows.where(f"size >= {LEAST_REVISIT_BYTES}").groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"), F.max("size").alias("most"))
+    last = scratch.save(last, "payloads")
+    repeated = last.where("n > 1").select("digest", "first")
+    rows = rows.join(F.broadcast(repeated) if repeated.count() <= BROADCAST_DIGESTS else repeated, "digest", "left")
+    revisit = F.coalesce(F.col("first") != F.col("page_id"), F.col("first").isNotNull())
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     url = F.regexp_replace("url", r"[\x00-\x20]", "")
     head = F.concat(
@@ -58,7 +65,12 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
         line("Content-Length", F.when(revisit, F.lit("0")).otherwise(F.col("size").cast("string"))), F.lit("\r\n"))
     record = F.concat(head, F.when(revisit, "").otherwise(F.col("payload")))
     # A record ends with two line ends, which the text writer puts after each row.
-    rows.select(record.alias("value")).write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    longest, above = last.agg(F.max("most")).first()[0] or 0, -1
+    for most, records in RECORDS_PER_FILE.items():
+        if above < longest:
+            some = rows.where((F.col("size") > above) & (F.col("size") <= (most or longest)))
+            some.select(record.alias("value")).write.mode("append").option("lineSep", _END).option("maxRecordsPerFile", records).text(path)
+        above = most
 
 
 def _parse(data: bytes, at: int) -> tuple[dict | None, int, str]:
