@@ -9,8 +9,11 @@ from tracklens import catalog
 from tracklens.functions.columns import name_set_key, normalize_text, utc_date
 from tracklens.operators import cleaning as C
 from tracklens.operators.change_feed import track_changes
+from tracklens.operators.comparison import category_overlap, distribution_gaps
 from tracklens.plans.cleaning_jobs import clean_tracks
+from tracklens.plans.etl import clean_export_tracks
 from tracklens.plans.sql_text import normalize_sql, with_clean
+from tracklens.sources.scratch import Scratch
 from tracklens.sources.tables import default_output, published, read_track_rows
 
 DRIFT_FEATURES = ["danceability", "energy", "valence", "acousticness", "speechiness", "instrumentalness", "liveness"]
@@ -60,3 +63,24 @@ SONGS_WITH_SEVERAL_IDS_SQL = with_clean(
     f"SELECT {normalize_sql('track_name')} AS song, {_ARTISTS_KEY_SQL} AS artists_key, count(*) AS tracks,"
     " count(DISTINCT track_genre) AS genres, count(*) FILTER (WHERE is_hit = 1) AS hits,"
     " min(popularity) AS min_popularity, max(popularity) AS max_popularity FROM clean GROUP BY ALL HAVING count(*) > 1")
+
+
+def genre_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres that list the same tracks in the raw catalog, before the cleaning keeps one genre per track."""
+    listed = read_track_rows(spark, tables_dir).select("track_id", normalize_text("track_genre").alias("genre"))
+    return category_overlap(listed, "track_id", "genre").toDF("genre_a", "genre_b", "shared_tracks", "tracks_a", "tracks_b", "overlap")
+
+
+GENRE_OVERLAP_SQL = f"""WITH l AS (SELECT DISTINCT track_id, {normalize_sql('track_genre')} AS genre FROM track_rows
+    WHERE track_id IS NOT NULL AND track_genre IS NOT NULL),
+sizes AS (SELECT genre, count(*) AS n FROM l GROUP BY genre),
+pairs AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS shared_tracks
+    FROM l a JOIN l b ON a.track_id = b.track_id AND a.genre < b.genre GROUP BY ALL)
+SELECT genre_a, genre_b, shared_tracks, a.n AS tracks_a, b.n AS tracks_b, shared_tracks / (a.n + b.n - shared_tracks) AS overlap
+FROM pairs JOIN sizes a ON a.genre = genre_a JOIN sizes b ON b.genre = genre_b"""
+
+
+def export_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model feature of the tracks in new export files departs from the catalog that the models learned from."""
+    gaps = distribution_gaps(clean_tracks(spark, tables_dir), clean_export_tracks(spark, tables_dir), catalog.MODEL_FEATURES, Scratch(spark, "feature-drift"))
+    return gaps.toDF("feature", "catalog_values", "catalog_missing", "export_values", "export_missing", "max_gap")

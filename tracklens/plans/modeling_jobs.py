@@ -23,9 +23,11 @@ from tracklens import catalog
 from tracklens.operators import evaluation as E
 from tracklens.operators import modeling as M
 from tracklens.operators.cleaning import model_input_rows
+from tracklens.operators.track_record import with_records
 from tracklens.plans.cleaning_jobs import clean_tracks
 from tracklens.plans.etl import clean_export_tracks
 from tracklens.session import work_dir
+from tracklens.sources.scratch import Scratch
 from tracklens.sources.tables import default_output, published, table_path
 
 FEATURES = catalog.MODEL_FEATURES
@@ -203,3 +205,16 @@ def score_new_exports(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or default_output(spark, "score_new_exports", tables_dir)
     save_hit_model(spark, tables_dir, os.path.join(out, "model"))
     return published(score_with_saved_model(clean_export_tracks(spark, tables_dir), os.path.join(out, "model")), os.path.join(out, "scores"))
+
+
+def hit_model_with_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test tracks scored by a forest that knows, besides a track's sound, how its artist and genre did among the training tracks."""
+    scratch = Scratch(spark, "track-record")
+    clean = clean_tracks(spark, tables_dir).select("track_id", *FEATURES, LABEL, "artists", "track_genre", "popularity")
+    split = M.stratified_split(scratch.save(clean.na.drop(subset=[*FEATURES, LABEL]), "tracks"))
+    rows = scratch.save(with_records(scratch.save(split, "split"), {"artist": "artists", "genre": "track_genre"}, "popularity"), "records")
+    known = [*FEATURES, "artist_rows", "artist_level", "genre_rows", "genre_level"]
+    forest = M.fit_forest(rows.where("split = 'train'"), known, LABEL, num_trees=100, max_depth=10, features_per_split=5)
+    scored = M.predict(forest, rows.where("split = 'test'"), known, "track_id", LABEL, "artist_rows", "artist_mean", "genre_rows", "genre_mean")
+    return scored.select("track_id", F.col(LABEL).cast("int").alias("label"), F.col("artist_rows").alias("artist_tracks"), F.col("artist_mean").alias("artist_popularity"),
+                         F.col("genre_rows").alias("genre_tracks"), F.col("genre_mean").alias("genre_popularity"), "score", "prediction")
