@@ -14,7 +14,10 @@ _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def shuffle_files_removed(spark: SparkSession):
-    """Queries that run inside drop their shuffle files as soon as each has ended, not when the driver collects garbage."""
+    """Queries that run inside drop their shuffle files as soon as each has ended, not when the driver collects garbage.
+
+    This holds for data frames made inside too: Spark decides when it makes one, not when it runs it.
+    """
     before = spark.conf.get(_CLEAN_SHUFFLES, "false")
     spark.conf.set(_CLEAN_SHUFFLES, "true")
     try:
@@ -46,7 +49,7 @@ class Scratch:
         """Write `df` as table `name` and return the table."""
         path = f"{self.root}/{name}"
         with shuffle_files_removed(self.spark):
-            df.write.option("compression", codec).parquet(path)
+            df.select("*").write.option("compression", codec).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
