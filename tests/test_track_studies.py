@@ -86,6 +86,17 @@ def test_nearest_rows_equal_all_distances(spark, monkeypatch):
     _check_nearest(nearest_rows(frame, "id", ["a", "b", "c"], 5, Scratch(spark, "test")).collect(), points, 5)
 
 
+def test_visits_in_several_parts_miss_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BOX_POINTS", 50)
+    monkeypatch.setattr(neighbours, "VISITS", 400)
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda self, df, name, *more: saved.append(name) or save(self, df, name, *more))
+    points = {f"t{i}": tuple(map(float, x)) for i, x in enumerate(np.random.default_rng(8).random((600, 3)))}
+    frame = spark.createDataFrame([(i, *x) for i, x in points.items()], "id string, a double, b double, c double")
+    _check_nearest(nearest_rows(frame, "id", ["a", "b", "c"], 5, Scratch(spark, "test")).collect(), points, 5)
+    assert "away-1" in saved
+
+
 def test_few_rows_have_all_others_as_neighbours(spark):
     for n in (0, 1, 4):
         points = {f"t{k}": np.array([k // 2, -0.0 if k else 0.0]) for k in range(n)}
