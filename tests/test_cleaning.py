@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rows import raw_frame, raw_row
+from tracklens.plans import cleaning_jobs
 from tracklens.operators import cleaning as C
 
 
@@ -103,3 +104,8 @@ def test_quality_report_messages(spark):
     assert rep["issues_fixed"] == ["Dropped unnamed index column", "Removed 1 duplicate track_ids",
                                    "Removed 1 rows with null critical fields"]
     assert len(rep["columns"]) == 22
+
+
+def test_a_profile_holds_the_values_of_one_column_at_a_time(spark, sf0001):
+    plan = cleaning_jobs.raw_column_profile(spark, sf0001)._jdf.queryExecution().toString()
+    assert "Expand" not in plan and "ReadSchema: struct<track_id:string>" in plan
