@@ -17,7 +17,6 @@ in full.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,10 +180,9 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
     counts = scratch.save(texts.mapInArrow(_counted_shingles(width), "shingle long, texts long").groupBy("shingle")
                           .agg(F.sum("texts").alias("texts")).where("texts > 1"), "counts")
     shared = docs.sparkSession.sparkContext.broadcast(hash_bitmap(counts, "shingle"))
-    seen = counts.where(F.col("texts") >= COMMON).orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()
-    seen.sort()
-    common = np.array([r["shingle"] for r in seen], np.int64)
-    rank = np.array([1 + int(4 * math.log2(r["texts"])) for r in seen], np.int64)
+    seen = counts.where(F.col("texts") >= COMMON).orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
+    common, texts_of = (np.asarray(seen.column(c), np.int64) for c in ("shingle", "texts"))
+    rank = 1 + (4 * np.log2(texts_of)).astype(np.int64)
 
     met = scratch.save(texts.mapInArrow(_first_shingles(width, percent, common, rank, shared), "shingle long, set_id long, n long").distinct(), "met")
     tiles = met.join(met.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1"), "shingle")
