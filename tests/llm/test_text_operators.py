@@ -360,3 +360,13 @@ def test_empty_tables(spark, docs, scratch):
     assert mix_sources(none, Scratch(spark, "e2")).isEmpty()
     assert benchmark_hits(none, items, Scratch(spark, "e3")).isEmpty()
     assert benchmark_hits(docs, items, Scratch(spark, "e4")).where("n_hit > 0").isEmpty()
+
+
+def test_encoding_takes_little_more_memory_than_its_pieces():
+    import tracemalloc
+    encoder, texts = TextEncoder(TOKENIZER), pa.array(["some words, again and again. " * 1000] * 800)
+    tracemalloc.start()
+    found = sum(len(ids) for _, _, ids in encoder.encode(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0 and peak < 160 << 20

@@ -21,7 +21,7 @@ import pyarrow as pa
 from tracklens.llm.text_arrays import pieces
 
 KEPT_PIECES = 400_000
-_PIECE_BYTES = 12 << 20
+_PIECE_BYTES = 8 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[:33] = True
@@ -52,7 +52,7 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[:-1] = (alone & (data == 32)) | line | (letter & _SIGN[data])
     cut[1:] |= line
     cut[bounds] = True
-    return np.flatnonzero(cut)
+    return np.flatnonzero(cut).astype(np.int32)
 
 
 class TextEncoder:
@@ -102,13 +102,17 @@ class TextEncoder:
             if len(self.known) > KEPT_PIECES:
                 self._forget()
             cuts = _cuts(data, bounds)
-            column = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(raw)])
+            column = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
             coded = column.dictionary_encode()
             words = coded.dictionary.to_pylist()
             self._learn([w for w in words if w not in self.known])
-            slots = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-            ends, ids = np.array(self.ends), np.array(self.ids, np.uint32)
-            size = ends[slots + 1] - ends[slots]
-            total = np.append(0, np.cumsum(size))
-            at = np.arange(total[-1]) + np.repeat(ends[slots] - total[:-1], size)
-            yield row, np.diff(total[np.searchsorted(cuts, bounds)]), ids[at]
+            slots = np.fromiter(map(self.known.__getitem__, words), np.int32, len(words))[coded.indices.to_numpy()]
+            # Places fit 32 bits, as the pieces are few and short; this halves the memory that a task needs.
+            ends, ids = np.array(self.ends, np.int32), np.array(self.ids, np.uint32)
+            start = ends[slots]
+            size = ends[slots + 1] - start
+            total = np.append(np.int32(0), np.cumsum(size, dtype=np.int32))
+            start -= total[:-1]
+            at = np.repeat(start, size)
+            at += np.arange(total[-1], dtype=np.int32)
+            yield row, np.diff(total[np.searchsorted(cuts, bounds)]).astype(np.int64), ids[at]
