@@ -109,3 +109,10 @@ def test_quality_report_messages(spark):
 def test_a_profile_holds_the_values_of_one_column_at_a_time(spark, sf0001):
     plan = cleaning_jobs.raw_column_profile(spark, sf0001)._jdf.queryExecution().toString()
     assert "Expand" not in plan and "ReadSchema: struct<track_id:string>" in plan
+
+
+def test_modelling_rows_are_grouped_without_text_columns(spark):
+    # Text in the grouping's state makes Spark sort all rows instead of hashing them.
+    rows = C.model_input_rows(C.clean_tracks(raw_frame(spark, [raw_row(1, "t1"), raw_row(2, "t1", artists=None), raw_row(1, "t2", artists=None)])))
+    assert "SortAggregate" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [r["track_id"] for r in rows.collect()] == ["t1"]
