@@ -91,6 +91,18 @@ def test_a_large_group_of_near_copies_and_a_common_line(spark, scratch, monkeypa
     assert {r[0]: (r[1], r[2]) for r in near_duplicate_groups(near, scratch).collect()} == want
 
 
+def test_few_links_are_joined_in_few_jobs_and_as_many_links_are(spark, scratch, monkeypatch):
+    draw = random.Random(5)
+    links = [(k, k + 1) for k in range(200)] + [(draw.randint(300, 500), draw.randint(300, 500)) for _ in range(130)]
+    table = spark.createDataFrame(links, "a long, b long")
+    spark.sparkContext.setJobGroup("few-links", "components of few links")
+    few = {tuple(r) for r in components(table, scratch, "few").collect()}
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links")) <= 8
+    monkeypatch.setattr("tracklens.llm.components.FEW_LINKS", 0)
+    assert few == {tuple(r) for r in components(table, scratch, "many").collect()}
+
+
 def test_later_links_join_the_same_components(spark, scratch):
     draw = random.Random(9)
     links = [(draw.randint(-40, 40), draw.randint(-40, 40)) for _ in range(45)] + [(100 + k, 101 + k) for k in range(20)]

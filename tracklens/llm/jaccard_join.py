@@ -44,8 +44,10 @@ COMMON_SHINGLES = 200_000
 SMALL_TILE = 16
 BLOCK_TEXTS = 2048
 
-_BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
-_PROFILE = "doc_id long, n_shingles long, set_id long" + "".join(f", {b} long" for b in _BITS)
+# Pairs whose bitmaps are compared at a time, 4 MB.
+PAIRS_AT_A_TIME = 1 << 14
+
+_PROFILE = "doc_id long, n_shingles long, set_id long, bits binary"
 
 
 def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +60,20 @@ def _set_ids(rows: int, owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarr
 
 def _bitmaps(rows: int, owner: np.ndarray, hashes: np.ndarray, words: int = BITMAP_WORDS) -> np.ndarray:
     """A bitmap for each row's set, in which each shingle flips one bit."""
-    bits = 64 * words
-    odd = np.bincount(owner * bits + hashes % bits, minlength=rows * bits).reshape(rows, bits) % 2
-    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+    bit = hashes.astype(np.uint64) % np.uint64(64 * words)
+    maps = np.zeros(rows * words, np.uint64)
+    np.bitwise_xor.at(maps, owner * words + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return maps.view(np.int64).reshape(rows, words)
+
+
+def _packed(maps: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    ends = np.arange(len(maps) + 1, dtype=np.int32) * np.int32(maps.itemsize * maps.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(maps), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(maps))])
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
 
 
 def _profiles(width: int):
@@ -72,9 +85,8 @@ def _profiles(width: int):
                 end = first + int(owner.max(initial=-1)) + 1
                 sizes[first:end], sets[first:end] = _set_ids(end - first, owner, hashes)
                 maps[first:end] = _bitmaps(end - first, owner, hashes)
-            maps = [pa.array(np.ascontiguousarray(m)) for m in maps.T]
-            yield pa.record_batch([column(batch, "doc_id").cast(pa.int64()), pa.array(sizes), pa.array(sets), *maps],
-                                  ["doc_id", "n_shingles", "set_id", *_BITS])
+            yield pa.record_batch([column(batch, "doc_id").cast(pa.int64()), pa.array(sizes), pa.array(sets), _packed(maps)],
+                                  ["doc_id", "n_shingles", "set_id", "bits"])
     return run
 
 
@@ -141,19 +153,26 @@ def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
     return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
 
+def _with_room(percent: int):
+    """Those of the pairs (a, b) whose bitmaps leave room for the overlap."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = numbers(column(batch, "a_n")) + numbers(column(batch, "b_n"))
+            differing = np.bitwise_count(_unpacked(column(batch, "a_bits")) ^ _unpacked(column(batch, "b_bits"))).sum(1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(_room(n, differing, percent)))
+    return run
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) in one size band whose bitmaps leave room for the overlap."""
-    near = pairs.join(_side(sets, "a", "n", *_BITS), "a").join(_side(sets, "b", "n", *_BITS), "b")
-    differing = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in _BITS), F.lit(0))
-    return near.where((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")) & _room(differing, percent)).select("a", "b")
+    near = pairs.join(_side(sets, "a", "n", "bits"), "a").join(_side(sets, "b", "n", "bits"), "b")
+    return near.mapInArrow(_with_room(percent), "a long, b long")
 
 
-def _room(differing: Column, percent: int) -> Column:
-    """Whether sets of sizes a_n and b_n can be similar enough with so many differing bits.
+def _room(total: Column | np.ndarray, differing: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    """Whether two sets of `total` shingles together can be similar enough with so many differing bits.
 
     |A and B| = (|A| + |B| - |A xor B|) / 2, and each differing bit needs a shingle that only one side has.
     """
-    total = F.col("a_n") + F.col("b_n")
     return (100 + percent) * (total - differing) >= 2 * percent * total
 
 
@@ -161,7 +180,8 @@ def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose long bitmaps leave room for the overlap and whose arrays have enough in common."""
     near = pairs.join(_side(arrays, "a", "n", "map"), "a").join(_side(arrays, "b", "n", "map"), "b")
     differing = F.aggregate(F.zip_with("a_map", "b_map", lambda x, y: F.coalesce(F.bit_count(x.bitwiseXOR(y)), F.lit(0))), F.lit(0), lambda a, x: a + x)
-    pairs = near.where(_room(F.when((F.size("a_map") > 0) & (F.size("b_map") > 0), differing).otherwise(0), percent)).select("a", "b")
+    differing = F.when((F.size("a_map") > 0) & (F.size("b_map") > 0), differing).otherwise(0)
+    pairs = near.where(_room(F.col("a_n") + F.col("b_n"), differing, percent)).select("a", "b")
     both = pairs.join(_side(arrays, "a", "shingles"), "a").join(_side(arrays, "b", "shingles"), "b")
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return both.where(100 * shared >= percent * (F.size("a_shingles") + F.size("b_shingles") - shared)).select("a", "b")
@@ -196,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, scratch: Scratch, width: int = SHINGL
              .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
     sets = scratch.save(members.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *(F.first(b).alias(b) for b in _BITS)), "sets")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "sets")
     pairs = scratch.save(_possible(pairs, sets, percent), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).union(large.select("set_id")).distinct().withColumnRenamed("a", "set_id")
     one = sets.join(wanted, "set_id", "left_semi").select("doc_id")
@@ -223,19 +243,26 @@ def _compared(percent: int, first_only: bool):
     def run(block: pa.Table) -> pa.Table:
         own, other = (numbers(column(block, c).combine_chunks()) for c in ("own", "other"))
         ids, n, component = (numbers(column(block, c).combine_chunks()) for c in ("set_id", "n", "component"))
-        maps = np.stack([numbers(column(block, b).combine_chunks()) for b in _BITS], 1).view(np.uint64)
+        maps = _unpacked(block.column("bits"))
         # Rows of the largest component need no turn of their own: every other row meets them.
         _, of, members = np.unique(component, return_inverse=True, return_counts=True)
         most = of == members.argmax() if len(ids) else of > 0
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in np.flatnonzero(~most):
-            facing = (other == own[i]) & (own == other[i])
-            near = np.flatnonzero(facing & (of != of[i]) & (first_only | most | (ids > ids[i])) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])))
-            total = n[near] + n[i]
-            differing = np.bitwise_count(maps[near] ^ maps[i]).sum(1, dtype=np.int64)
-            near = ids[near[(100 + percent) * (total - differing) >= 2 * percent * total]]
-            near = np.sort(near)[:1] if first_only else near
-            a.append(near), b.append(np.full(len(near), ids[i]))
+        turns, a, b = np.flatnonzero(~most), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        step = max(1, PAIRS_AT_A_TIME // max(1, len(ids)))
+        for k in range(0, len(turns), step):
+            i = turns[k:k + step, None]
+            near = (other == own[i]) & (own == other[i]) & (of != of[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+            if not first_only:
+                near &= most | (ids > ids[i])
+            i, j = np.nonzero(near)
+            i = turns[k + i]
+            near = _room(n[i] + n[j], np.bitwise_count(maps[i] ^ maps[j]).sum(1, dtype=np.int64), percent)
+            i, j = i[near], ids[j[near]]
+            if first_only:
+                order = np.lexsort((j, i))
+                order = order[np.diff(i[order], prepend=-1) > 0]
+                i, j = i[order], j[order]
+            a.append(j), b.append(ids[i])
         a, b = np.concatenate(a), np.concatenate(b)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
@@ -256,7 +283,7 @@ def _join_large_tiles(large: DataFrame, labels: DataFrame, sets: DataFrame, arra
         apart = at.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                           F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks")).where("lo < hi").select("shingle", "blocks")
         rows = at.join(apart, "shingle").withColumn("own", F.expr("pmod(xxhash64(set_id), blocks)"))
-        rows = rows.join(sets.select("set_id", *_BITS), "set_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        rows = rows.join(sets.select("set_id", "bits"), "set_id").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
         # The work grows with the square of a block's rows, so small partitions are not to be joined.
         rows = rows.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).repartition(tasks, "shingle", "i", "j")
         pairs = rows.groupBy("shingle", "i", "j").applyInArrow(_compared(percent, first_only), "a long, b long").distinct()

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
+# Shingles take several arrays of 8 bytes for each byte of text, which are to stay in the processor's cache.
+SHINGLED_BYTES = 1 << 20
 SHINGLE_BITS = 52
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -109,7 +111,7 @@ def shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.
     A text of fewer words is one shingle; a text without words has none. The
     hashes have SHINGLE_BITS bits, so that row and hash sort as one number.
     """
-    for row, end_row, data, bounds in pieces(texts, rows=1 << (63 - SHINGLE_BITS)):
+    for row, end_row, data, bounds in pieces(texts, SHINGLED_BYTES, 1 << (63 - SHINGLE_BITS)):
         data = LOWER[data]
         start, end, first = words(data, bounds)
         names = RollingHash(data).ranges(start, end)
