@@ -93,6 +93,13 @@ def test_folds_share_every_class_evenly(spark):
     assert sorted(map(repr, folds.collect())) == sorted(map(repr, M.stratified_folds(rows.repartition(7), 5).collect()))
 
 
+def test_the_fitted_scaling_does_not_read_the_training_rows_again(spark, sf0001):
+    train = J.prepare(spark, sf0001).train
+    _, stats = J.fitted_logistic(spark, sf0001)
+    assert train.inputFiles() and not stats.inputFiles()
+    assert stats.collect() == M.standardization(train, J.FEATURES).collect()
+
+
 def test_cross_validation_covers_the_modelling_set(spark, sf0001):
     found = J.cross_validation(spark, sf0001, folds=2).collect()
     n, hits = J.prepare(spark, sf0001).rows.selectExpr("count(*)", "sum(is_hit)").first()
