@@ -6,6 +6,8 @@ import csv
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from tracklens import catalog
 from tracklens.sources import csv_export as X
 
@@ -83,3 +85,18 @@ def test_quotes_inside_and_unclosed_fields_lose_no_record(spark):
     assert good["c1"]["track_name"] == '7" mix' and good["c2"]["track_name"] == '12" mix'
     assert good["c2"]["album_name"] == 'a, "b"' and "c3" in good
     assert len(good) + X.csv_quarantine(files).count() == 4
+
+
+def test_bodies_stored_together_are_split_by_several_tasks(spark):
+    bodies = [(k, None, f",track_id\n0,made-up-{k}\n1,\"a\nb\"\n") for k in range(12)] + [(12, None, ""), (13, None, None), (14, None, ",track_id\n")]
+    files = spark.createDataFrame(bodies, "file_id long, exported_at timestamp, body string").coalesce(1)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = X.split_records(files).select("file_id", "record_no", "record", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len({r["task"] for r in found}) > 1
+    assert sorted((r["file_id"], r["record_no"], r["record"]) for r in found) == [
+        x for k in range(12) for x in ((k, 0, f"0,made-up-{k}"), (k, 1, '1,"a\nb"'))]

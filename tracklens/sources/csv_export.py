@@ -48,8 +48,9 @@ def split_records(files: DataFrame) -> DataFrame:
     """One row per record: file columns, `has_index`, `record_no` (0-based after the header), `record`."""
     body = F.col("body")
     closed = F.when(body.endswith("\n"), body).otherwise(F.concat(body, F.lit("\n")))
-    recs = files.select("file_id", "exported_at",
-                        F.regexp_extract_all(closed, F.lit(_RECORD), 1).alias("_recs"))
+    # Bodies take little room when stored but much work to parse, so they are dealt out instead of parsed where they are read.
+    recs = files.repartition("file_id").select(
+        "file_id", "exported_at", F.regexp_extract_all(closed, F.lit(_RECORD), 1).alias("_recs"))
     header = F.regexp_replace(F.element_at("_recs", 1), "\\r$", "")
     with_header = recs.select("file_id", "exported_at",
                               F.split(header, ",").alias("_header"), "_recs")
@@ -57,7 +58,8 @@ def split_records(files: DataFrame) -> DataFrame:
         "file_id", "exported_at",
         (F.element_at("_header", 1) == F.lit("")).alias("has_index"),
         F.size("_header").alias("header_fields"),
-        F.posexplode("_recs").alias("_pos", "_rec"))
+        # the outer form gives a body without records one null row, and keeps Spark from matching all bodies beforehand to drop it
+        F.posexplode_outer("_recs").alias("_pos", "_rec"))
     return exploded.where(F.col("_pos") > 0).select(
         "file_id", "exported_at", "has_index", "header_fields",
         (F.col("_pos") - F.lit(1)).cast("long").alias("record_no"),
