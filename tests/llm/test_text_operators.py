@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -15,12 +16,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, jaccard_join, nearest, web_archive
+from tracklens.llm import decontamination, jaccard_join, nearest, text_arrays, web_archive
 from tracklens.llm.components import components, join_components
 from tracklens.llm.decontamination import benchmark_hits
 from tracklens.llm.html_pages import labelled_page, parse
 from tracklens.llm.jaccard_join import near_duplicate_groups
-from tracklens.llm.language import fit_language_model, identify_languages
+from tracklens.llm.language import _separate, features, fit_language_model, identify_languages
 from tracklens.llm.main_text import MAIN, block_labels, default_model, extract_main_text
 from tracklens.llm.mixing import mix_sources
 from tracklens.llm.nearest import nearest_neighbours
@@ -229,6 +230,32 @@ def test_languages_of_held_out_texts(spark, sf0001, docs):
     assert identify_languages(docs, empty).where("lang_pred <> 'und'").isEmpty()
 
 
+def _peak(work) -> int:
+    """Most bytes that `work` holds at a time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_language_features_take_little_memory():
+    texts = pa.array(["some words, again and again. " * 30] * 5000)
+    assert _peak(lambda: sum(len(x) for _, x in features(texts))) < 32 << 20
+
+
+def test_language_training_makes_no_copy_of_its_sample():
+    x = np.random.default_rng(1).random((2000, 2048), dtype=np.float32)
+    assert _peak(lambda: _separate(x, np.where(x[:, 0] > 0.5, 1, -1), rounds=1)) < x.nbytes / 4
+
+
+def test_shingles_leave_little_memory_behind(monkeypatch):
+    monkeypatch.setattr(text_arrays, "_POWERS", {})
+    assert sum(len(h) for _, _, h in text_arrays.shingles(pa.array(["a b c d e f g"]), 5)) == 3
+    assert sum(kept.nbytes for kept in text_arrays._POWERS.values()) < 20 << 20
+
+
 def test_languages_of_often_repeated_texts(spark):
     # Made-up texts: two languages, one of them all copies of three texts.
     few = [f"zzyzx qorvax {w} wuxqy" for w in ("kwyjix", "vozqux", "jaxwyk")]

@@ -1,7 +1,10 @@
-"""Written intermediate tables leave no shuffle files behind."""
+"""Written intermediate tables leave no shuffle files behind and take little memory."""
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tracklens.sources.scratch import Scratch
 
 
@@ -18,3 +21,16 @@ def _blocks(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
     found = manager.diskBlockManager().getAllBlocks()
     return [found.apply(i) for i in range(found.size())]
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes]), pa.array([len(batch)])], ["size", "n"])
+
+    texts = spark.range(0, 600, 1, 1).select(F.repeat(F.lit("text "), 20_000).alias("text"))
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+    found = Scratch(spark, "batches").save(texts.mapInArrow(sizes, "size long, n long"), "sizes").agg(F.max("size"), F.sum("n")).first()
+    assert found[0] < 10 << 20 and found[1] == 600
+    assert spark.conf.get(limit, None) == before

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ from tracklens.llm.text_arrays import column, pieces
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
 _BUCKETS = 2048
+# Texts looked at together: the arrays made for them, many times their size, stay at a few MB.
+_PIECE_BYTES, _PIECE_ROWS = 256 << 10, 256
 # Families by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": ("de", "en", "nl", "sv", "da", "no", "is"),
@@ -38,7 +40,7 @@ _CLASS[65:91] = _CLASS[97:123] = np.arange(1, 27)
 
 def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, matrix) for runs of whole texts: square roots of the shares of groups of two and three letters, length 1."""
-    for row, end, data, bounds in pieces(texts, 2 << 20, 2048):
+    for row, end, data, bounds in pieces(texts, _PIECE_BYTES, _PIECE_ROWS):
         rows, kinds = end - row, _CLASS[data]
         owner = np.repeat(np.arange(rows, dtype=np.int64) * _BUCKETS, np.diff(bounds))
         counts = np.zeros(rows * _BUCKETS)
@@ -55,16 +57,23 @@ def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _separate(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 12) -> np.ndarray:
-    """Weights (bias last) of the linear support vector machine, by dual coordinate descent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float64)
-    weights, alpha, norm = np.zeros(x.shape[1]), np.zeros(len(x)), (x * x).sum(1)
+    """Weights (bias last) of the linear support vector machine, by dual coordinate descent.
+
+    One row at a time is widened to double precision, so that `x` is the only large array.
+    """
+    row = np.ones(x.shape[1] + 1)
+    weights, alpha, norm = np.zeros(len(row)), np.zeros(len(x)), np.zeros(len(x))
+    for i in range(len(x)):
+        row[:-1] = x[i]
+        norm[i] = (row * row).sum()
     order = np.random.default_rng(7)
     for _ in range(rounds):
         for i in order.permutation(len(x)):
-            step = min(max(alpha[i] - (y[i] * (x[i] @ weights) - 1) / norm[i], 0.0), cost) - alpha[i]
+            row[:-1] = x[i]
+            step = min(max(alpha[i] - (y[i] * (row @ weights) - 1) / norm[i], 0.0), cost) - alpha[i]
             if step:
                 alpha[i] += step
-                weights += step * y[i] * x[i]
+                weights += step * y[i] * row
     return weights
 
 
@@ -128,12 +137,12 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
                         for k, (a, b) in enumerate(duels) for names in [{a, b} & {c, _FAMILY.get(c, c)}] if names for names in [[*names]]]
                 yield pa.record_batch([pa.array([r[j] for r in rows], t) for j, t in enumerate((pa.int32(), pa.int32(), pa.binary()))], ["duel", "side", "x"])
 
-    def train(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["side", "x"])
-        weights = _separate(np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1), rows["side"].to_numpy())
-        return pd.DataFrame({"duel": [rows["duel"].iloc[0]], "weights": [weights.tolist()]})
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows, [("side", "ascending"), ("x", "ascending")])).combine_chunks()
+        x = np.frombuffer(rows["x"].chunk(0).buffers()[2], np.float32, len(rows) * _BUCKETS).reshape(len(rows), _BUCKETS)
+        return pa.table({"duel": rows["duel"][:1], "weights": [_separate(x, rows["side"].to_numpy())]})
 
-    fitted = sample.mapInArrow(cases, "duel int, side int, x binary").groupBy("duel").applyInPandas(train, "duel int, weights array<double>").collect()
+    fitted = sample.mapInArrow(cases, "duel int, side int, x binary").groupBy("duel").applyInArrow(train, "duel int, weights array<double>").collect()
     empty = np.zeros(_BUCKETS + 1)
     found = {duels[r["duel"]]: np.array(r["weights"]) for r in fitted}
     return LanguageModel(languages, {pair: found.get(pair, empty) for pair in duels})

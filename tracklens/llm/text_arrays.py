@@ -65,12 +65,12 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64, kept for the next call."""
+    """1, base, base**2, ... modulo 2**64, kept for the next call: as many as shingles need, or more once they were asked for."""
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, (SHINGLED_BYTES if n <= SHINGLED_BYTES + 1 else CHUNK_BYTES) + 1), base, np.uint64)
         steps[0] = 1
-        have = _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+        have = _POWERS[base] = np.cumprod(steps, dtype=np.uint64, out=steps)
     return have[:n]
 
 
